@@ -41,15 +41,16 @@ def typed_extract(raw: DataFrame, measures: list[str]) -> DataFrame:
     ).where(F.col(YEAR).isNotNull())
 
 
-def current_versions(raw: DataFrame, measures: list[str]) -> DataFrame:
-    """One row per (entity, Year): the latest load wins, ties by year text.
+def pick_latest(typed: DataFrame, measures: list[str]) -> DataFrame:
+    """Reduce typed rows (with ``year_text``) to one row per (entity, Year).
 
     A single aggregate takes the least of (-load time, year text, row): it
     combines map-side, so repeated and revised rows shrink before the shuffle
-    and a key loaded many times never gathers its rows in one task.
+    and a key loaded many times never gathers its rows in one task. Applying
+    it again to its own output plus new rows gives the same answer as applying
+    it once to everything, which makes incremental upserts exact.
     """
-    t = typed_extract(raw, measures)
-    code = _code(raw)
+    code = _code(typed)
     pick = F.struct(
         (-load_micros()).alias("order_load"),
         F.col("year_text").alias("order_text"),
@@ -58,13 +59,18 @@ def current_versions(raw: DataFrame, measures: list[str]) -> DataFrame:
         LOADED_AT,
     )
     return (
-        t.groupBy("entity", YEAR)
+        typed.groupBy("entity", YEAR)
         .agg(F.min(pick).alias("v"))
-        .select("entity", *[F.col(f"v.{c}").alias(c) for c in code], YEAR,
+        .select("entity", *[F.col(f"v.{c}").alias(c) for c in code], YEAR, F.col("v.order_text").alias("year_text"),
                 *[F.col(f"v.{m}").alias(m) for m in measures], F.col(f"v.{LOADED_AT}").alias(LOADED_AT))
     )
 
 
+def current_versions(raw: DataFrame, measures: list[str]) -> DataFrame:
+    """One row per (entity, Year): the latest load wins, ties by year text."""
+    return pick_latest(typed_extract(raw, measures), measures).drop("year_text")
+
+
 def current_extract(raw: DataFrame, table: str) -> DataFrame:
     """Current versions of a named extract, with that table's measures."""
     return current_versions(raw, EXTRACT_MEASURES[table])
