@@ -253,6 +253,74 @@ SELECT Entity, EnergyType, CAST(last_year + h AS INTEGER) AS Year, y AS Forecast
 FROM s, h
 """
 
+
+def _typed_with_text(table: str, measures: list[str]) -> str:
+    cols = ", ".join(f"{_fin(_num(m))} AS {m}" for m in measures)
+    return f"SELECT entity, code, year AS year_text, {_year('year')} AS Year, {cols}, loaded_at FROM {table}"
+
+
+DUPLICATE_ENTITY_YEARS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, entity, parsed_year AS Year, count(*) AS n_rows, count(DISTINCT r) AS n_versions,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM (SELECT *, {_year('year')} AS parsed_year, row({", ".join(["entity", "code", "year"] + ms + ["loaded_at"])}) AS r
+      FROM {t})
+WHERE parsed_year IS NOT NULL GROUP BY entity, parsed_year HAVING count(*) > 1"""
+    for t, ms in [("renewable_production", _PROD), ("electricity_generation", ["electricity_generation_twh"]),
+                  ("urban_rural_population", ["urban_population", "rural_population"])]
+)
+
+LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {_year('year')} AS Year, count(*) AS late_rows, count(DISTINCT entity) AS areas,
+  min(loaded_at) AS first_late_at, max(loaded_at) AS last_late_at
+FROM {t} WHERE loaded_at > (SELECT min(loaded_at) FROM {t}) + INTERVAL 14 DAY GROUP BY 2"""
+    for t in ["renewable_production", "electricity_generation", "urban_rural_population"]
+)
+
+REVISION_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM renewable_production),
+t AS (SELECT entity, {_year('year')} AS Year, year AS year_text, loaded_at,
+        {", ".join(f"{_fin(_num(m))} AS {m}" for m in _PROD)} FROM d WHERE {_year('year')} IS NOT NULL),
+p AS (SELECT *, {", ".join(f"lag({m}) OVER w AS old_{m}" for m in _PROD)}, lag(loaded_at) OVER w AS old_loaded_at,
+        row_number() OVER w AS rn
+      FROM t WINDOW w AS (PARTITION BY entity, Year ORDER BY loaded_at, year_text))
+{" UNION ALL ".join(f"SELECT entity, Year, '{m}' AS measure, old_{m} AS old_value, {m} AS new_value, old_loaded_at, loaded_at AS new_loaded_at FROM p WHERE rn > 1 AND old_{m} IS DISTINCT FROM {m}" for m in _PROD)}
+"""
+
+SERIES_GROWTH_CAGR_SQL = f"""
+SELECT Entity, EnergyType, min(Year) AS first_year, arg_min(Value, Year) AS first_value, max(Year) AS last_year,
+  arg_max(Value, Year) AS last_value,
+  pow(arg_max(Value, Year) / arg_min(Value, Year), 1.0 / (max(Year) - min(Year))) - 1 AS cagr
+FROM ({LONG_ENERGY_PANEL_SQL}) WHERE Value > 0 GROUP BY Entity, EnergyType HAVING max(Year) > min(Year)
+"""
+
+GROWTH_OUTLIERS_SQL = f"""
+WITH c AS (SELECT Entity, EnergyType, Year,
+    Value - lag(Value) OVER (PARTITION BY Entity, EnergyType ORDER BY Year) AS change FROM ({LONG_ENERGY_PANEL_SQL})),
+s AS (SELECT *, count(*) OVER g AS n, avg(change) OVER g AS mu, stddev_pop(change) OVER g AS sd
+      FROM c WHERE change IS NOT NULL WINDOW g AS (PARTITION BY Entity, EnergyType))
+SELECT Entity, EnergyType, Year, change, (change - mu) / sd AS z FROM s
+WHERE n >= 5 AND sd <> 0 AND abs((change - mu) / sd) > 3
+"""
+
+TOP_GROWTH_AREAS_SQL = f"""
+WITH c AS ({LATEST_PRODUCTION_VERSIONS_SQL}),
+a AS (SELECT entity, min(code) AS code,
+  {", ".join(f"max(CASE WHEN Year = 2014 THEN {c} END) AS {s}_from, max(CASE WHEN Year = 2024 THEN {c} END) AS {s}_to" for s, c in [("wind", _PROD[0]), ("hydro", _PROD[1]), ("solar", _PROD[2]), ("other", _PROD[3])])}
+  FROM c WHERE code IS NOT NULL AND Year IN (2014, 2024) GROUP BY entity),
+l AS ({" UNION ALL ".join(f"SELECT '{s}' AS source, entity, code, {s}_from AS from_twh, {s}_to AS to_twh FROM a" for s in ["wind", "hydro", "solar", "other"])}),
+r AS (SELECT *, to_twh - from_twh AS increase_twh,
+  CAST(row_number() OVER (PARTITION BY source ORDER BY to_twh - from_twh DESC, entity) AS INTEGER) AS rank
+  FROM l WHERE from_twh IS NOT NULL AND to_twh IS NOT NULL)
+SELECT source, rank, entity, code, from_twh, to_twh, increase_twh FROM r WHERE rank <= 10
+"""
+
+URBANIZATION_RENEWABLES_CORRELATION_SQL = f"""
+SELECT Year, count(*) AS n,
+  CASE WHEN count(*) >= 3 AND var_samp(Urbanization) > 0 AND var_samp(renewables_ratio) > 0
+       THEN corr(Urbanization, renewables_ratio) END AS pearson
+FROM ({ENERGY_FEATURE_TABLE_SQL}) WHERE Urbanization IS NOT NULL AND renewables_ratio IS NOT NULL GROUP BY Year
+"""
+
 # Query name -> reference SQL, for the queries stated above.
 REFERENCE_SQL = {
     "cast_panel_measures": CAST_PANEL_MEASURES_SQL,
@@ -275,4 +343,11 @@ REFERENCE_SQL = {
     "energy_mix_by_year": ENERGY_MIX_BY_YEAR_SQL,
     "panel_completeness": PANEL_COMPLETENESS_SQL,
     "naive_forecast_baseline": NAIVE_FORECAST_BASELINE_SQL,
+    "duplicate_entity_years": DUPLICATE_ENTITY_YEARS_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "revision_history": REVISION_HISTORY_SQL,
+    "series_growth_cagr": SERIES_GROWTH_CAGR_SQL,
+    "growth_outliers": GROWTH_OUTLIERS_SQL,
+    "top_growth_areas": TOP_GROWTH_AREAS_SQL,
+    "urbanization_renewables_correlation": URBANIZATION_RENEWABLES_CORRELATION_SQL,
 }
