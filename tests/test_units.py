@@ -129,3 +129,17 @@ def test_replace_table_can_read_its_own_target(spark):
     t = replace_table(spark.range(3).withColumnRenamed("id", "x"), "self_replace")
     again = replace_table(t.withColumn("x", F.col("x") + 1), "self_replace")
     assert sorted(r["x"] for r in again.collect()) == [1, 2, 3]
+
+
+def test_load_micros_ignores_session_time_zone(spark):
+    from wattcast.operators.versions import load_micros
+
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00.123456' AS loaded_at "
+                   "UNION ALL SELECT TIMESTAMP_NTZ'2025-03-09 03:30:00' AS loaded_at")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted(r[0] for r in df.select(load_micros()).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [1741487400123456, 1741491000000000]

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from wattcast.columns import EXTRACT_MEASURES, LOADED_AT, YEAR
 from wattcast.functions.parsing import parse_finite, parse_year
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def load_micros(c: str = LOADED_AT) -> Column:
-    """Microseconds since the epoch of a time-zone-free load timestamp."""
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, {c})")
+    """Microseconds since the epoch of a time-zone-free load timestamp.
+
+    Built from the calendar date and the time of day, so no session time zone
+    (and no daylight-saving gap) is involved.
+    """
+    ts = F.col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60
+    micros = (F.expr(f"extract(SECOND FROM {c})") * 1000000).cast("long")
+    return days * 86400000000 + seconds * 1000000 + micros
 
 
 def _code(raw: DataFrame) -> list[str]:
