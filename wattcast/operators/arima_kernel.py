@@ -132,59 +132,67 @@ def kalman(Y: np.ndarray, observed: np.ndarray, phi: np.ndarray, theta: np.ndarr
     phi = np.asarray(phi, dtype=float)
     theta = np.asarray(theta, dtype=float)
     k = observed[:, 1:].sum(axis=1).astype(float)[:, None]
+    mask = observed.astype(float)
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         shape = (n, np.broadcast(phi, theta).shape[1])
         phi = np.broadcast_to(phi, shape)
         theta = np.broadcast_to(theta, shape)
+        th2 = theta * theta
+        phi2 = phi * phi
+        two_phi = 2.0 * phi
         y = np.broadcast_to(Y[:, :1], shape).copy()
         w = np.zeros(shape)
         e = np.zeros(shape)
         pyy = np.zeros(shape)
         pyw = np.zeros(shape)
         pye = np.zeros(shape)
-        pww = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-        pwe = theta * np.ones(shape)
-        pee = theta * theta * np.ones(shape)
+        pww = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi2)
+        pwe = theta
+        pee = th2
         S = np.zeros(shape)
         L = np.zeros(shape)
         for t in range(1, T):
+            # Predict one step; e (theta times the new shock) has mean zero.
             q = phi * w + e
-            vq = phi * phi * pww + 2.0 * phi * pwe + pee
+            vq = phi2 * pww + two_phi * pwe + pee
             cyq = phi * pyw + pye
             y = y + q
             w = q
             e = np.zeros(shape)
-            pyy = pyy + 2.0 * cyq + vq + 1.0
-            pyw = cyq + vq + 1.0
-            pye = theta * np.ones(shape)
             pww = vq + 1.0
-            pwe = theta * np.ones(shape)
-            pee = theta * theta * np.ones(shape)
-            o = observed[:, t : t + 1]
+            pyw = cyq + pww
+            pyy = pyy + cyq + pyw
+            pye = theta
+            pwe = theta
+            pee = th2
+            o = mask[:, t : t + 1]
             if not o.any():
                 continue
-            v = np.where(o, Y[:, t : t + 1] - y, 0.0)
+            # Update where observed: a zero innovation leaves the means as they
+            # are, and the mask zeroes the covariance change elsewhere.
+            v = o * (Y[:, t : t + 1] - y)
             F = pyy
-            S = S + np.where(o, v * v / F, 0.0)
-            L = L + np.where(o, np.log(F), 0.0)
-            kw = pyw / F
-            ke = pye / F
-            w = np.where(o, w + kw * v, w)
-            e = np.where(o, e + ke * v, e)
-            y = np.where(o, Y[:, t : t + 1], y)
-            pww = np.where(o, pww - pyw * pyw / F, pww)
-            pwe = np.where(o, pwe - pyw * pye / F, pwe)
-            pee = np.where(o, pee - pye * pye / F, pee)
-            pyy = np.where(o, 0.0, pyy)
-            pyw = np.where(o, 0.0, pyw)
-            pye = np.where(o, 0.0, pye)
+            vf = v / F
+            S = S + v * vf
+            L = L + o * np.log(F)
+            w = w + pyw * vf
+            e = e + pye * vf
+            y = y + v
+            of = o / F
+            pww = pww - of * pyw * pyw
+            pwe = pwe - of * pyw * pye
+            pee = pee - of * pye * pye
+            keep = 1.0 - o
+            pyy = pyy * keep
+            pyw = pyw * keep
+            pye = pye * keep
         J = k * np.log(S / k) + L
         state = {
             "level": y,
             "a": phi * w + e,
             "c_yy": pyy,
             "c_yu": phi * pyw + pye,
-            "c_uu": phi * phi * pww + 2.0 * phi * pwe + pee,
+            "c_uu": phi2 * pww + two_phi * pwe + pee,
         }
     J = np.where(np.isfinite(J), J, np.inf)
     return J, S, k, state
