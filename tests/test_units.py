@@ -15,6 +15,7 @@ from wattcast.sources.catalog import replace_table
 
 
 def test_measure_and_year_text(spark):
+    # Malformed figures made up for the test, in the forms dirty extracts carry.
     texts = ["n/a", "-", "1,234", " 1.5 ", "1e3", "NaN", "Infinity", "2.5 ", "\t7\n", None, "1.2e-3", ".5"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_measure("t")).collect()]

@@ -278,7 +278,7 @@ def search(objective, n: int, candidates: int = CANDIDATES, margin: float = CAND
 
 
 # ---------------------------------------------------------------------------
-# Per-batch driver
+# Per-batch entry point
 # ---------------------------------------------------------------------------
 
 def _gather(flat: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
