@@ -321,6 +321,24 @@ SELECT Year, count(*) AS n,
 FROM ({ENERGY_FEATURE_TABLE_SQL}) WHERE Urbanization IS NOT NULL AND renewables_ratio IS NOT NULL GROUP BY Year
 """
 
+COUNTRY_ROLLUP_SQL = f"""
+WITH s AS (
+  SELECT code, Year, entity, electricity_from_wind_twh AS wind, electricity_from_hydro_twh AS hydro,
+    electricity_from_solar_twh AS solar, other_renewables_twh AS other, NULL::DOUBLE AS gen,
+    NULL::DOUBLE AS urban, NULL::DOUBLE AS rural FROM ({LATEST_PRODUCTION_VERSIONS_SQL})
+  UNION ALL
+  SELECT code, Year, entity, NULL, NULL, NULL, NULL, electricity_generation_twh, NULL, NULL FROM ({_GEN})
+  UNION ALL
+  SELECT code, Year, entity, NULL, NULL, NULL, NULL, NULL,
+    CASE WHEN urban_population IS NOT NULL AND rural_population IS NOT NULL THEN urban_population END,
+    CASE WHEN urban_population IS NOT NULL AND rural_population IS NOT NULL THEN rural_population END
+  FROM ({_POP}))
+SELECT code, Year, sum(wind) AS wind_twh, sum(hydro) AS hydro_twh, sum(solar) AS solar_twh, sum(other) AS other_twh,
+  sum(gen) AS generation_twh, sum(urban) AS urban_population, sum(rural) AS rural_population,
+  100 * sum(urban) / NULLIF(sum(urban) + sum(rural), 0) AS urbanization, count(DISTINCT entity) AS n_areas
+FROM s WHERE code IS NOT NULL GROUP BY code, Year
+"""
+
 # Query name -> reference SQL, for the queries stated above.
 REFERENCE_SQL = {
     "cast_panel_measures": CAST_PANEL_MEASURES_SQL,
@@ -350,4 +368,5 @@ REFERENCE_SQL = {
     "growth_outliers": GROWTH_OUTLIERS_SQL,
     "top_growth_areas": TOP_GROWTH_AREAS_SQL,
     "urbanization_renewables_correlation": URBANIZATION_RENEWABLES_CORRELATION_SQL,
+    "country_rollup": COUNTRY_ROLLUP_SQL,
 }
