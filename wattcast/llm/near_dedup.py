@@ -6,9 +6,11 @@ a register with their probability Jaccard similarity. A shingle stops as soon as
 later than every register's, so most shingles draw one number. Registers are joined in bands; texts
 that share a band are candidates, and their exact Jaccard similarity decides.
 
-Copies collapse to one text first. In each band's bucket, texts are compared with one centre and not
-with each other; those that are unlike it are compared with a centre of their own, until none is left.
-Work and links thus grow with the size of a group, not with its square.
+Copies collapse to one text first. In each band's bucket, all texts are compared with the one that
+shares most buckets with others, not with each other: that links nearly all of a group of copies. What
+is still apart from the bucket's largest group is then compared with the rest of the bucket, until no
+pair of candidates in different groups is left unseen. So no link between groups is lost, and work
+grows with the size of a group of copies, not with its square.
 """
 
 from __future__ import annotations
@@ -101,38 +103,46 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             a, b = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
             both = len(np.intersect1d(a, b, assume_unique=True))
             likeness.append(both / max(1, len(a) + len(b) - both))
-        yield pd.DataFrame({"code": batch["code"], "centre": batch["centre"], "likeness": likeness})
+        yield pd.DataFrame({"u": batch["u"], "v": batch["v"], "likeness": likeness})
 
 
 def similar_texts(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Verified links between different texts, by text code: ``u``, ``v``."""
+    """Groups of different texts, by text code: ``node``, ``component``."""
     texts = documents.select(text_code().alias("code"), F.coalesce("text", F.lit("")).alias("text"))
     banded = texts.mapInPandas(_banded, "code long, bands array<long>").groupBy("code").agg(F.first("bands").alias("bands"))
     rows = banded.select("code", F.explode("bands").alias("bucket"))
-    crowded = rows.groupBy("bucket").agg(F.min("code").alias("centre"), F.max("code").alias("last")).where("centre < last")
-    left = stored(rows.join(crowded.select("bucket"), "bucket"), "buckets")
-    wanted = left.select("code").distinct()
-    shingles = stored(texts.join(wanted, "code", "left_semi").dropDuplicates(["code"]).mapInPandas(_shingled, "code long, shingles binary"), "shingles")
-    links = []
+    crowded = rows.groupBy("bucket").agg(F.min("code").alias("least"), F.max("code").alias("most"), F.count("*").alias("size")).where("least < most")
+    left = rows.join(crowded.select("bucket", "size"), "bucket")
+    standing = left.groupBy("code").agg(F.sum("size").alias("standing"))
+    rows = stored(left.join(standing, "code").select("bucket", "code", "standing", F.lit(False).alias("spent")), "buckets")
+    shingles = stored(texts.join(standing.select("code"), "code", "left_semi").dropDuplicates(["code"]).mapInPandas(_shingled, "code long, shingles binary"), "shingles")
+
+    hubs = rows.groupBy("bucket").agg(F.max_by("code", F.struct("standing", "code")).alias("centre"))
+    links = _alike(rows.join(hubs, "bucket"), shingles, similarity)
+    rows = rows.join(hubs, "bucket").select("bucket", "code", "standing", (F.col("code") == F.col("centre")).alias("spent"))
+    centres = 4
     while True:
-        centres = left.groupBy("bucket").agg(F.min("code").alias("centre"))
-        paired = left.join(centres, "bucket").where("code <> centre")
-        pairs = paired.select("code", "centre").distinct()
-        judged = stored(
-            pairs.join(shingles.withColumnRenamed("shingles", "left"), "code")
-            .join(shingles.select(F.col("code").alias("centre"), F.col("shingles").alias("right")), "centre")
-            .select("code", "centre", "left", "right")
-            .mapInPandas(_compared, "code long, centre long, likeness double"),
-            "judged",
-        )
-        links.append(judged.where(F.col("likeness") >= similarity).select(F.col("code").alias("u"), F.col("centre").alias("v")))
-        left = stored(paired.join(judged.where(F.col("likeness") < similarity).select("code", "centre"), ["code", "centre"], "left_semi").select("bucket", "code"), "buckets")
-        if left.groupBy("bucket").count().where("count > 1").isEmpty():
-            break
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found
+        found = components(links)
+        named = rows.join(found, F.col("code") == F.col("node"), "left").select("bucket", "code", "standing", "spent", F.coalesce("component", "code").alias("group"))
+        main = named.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
+        rows = stored(named.join(main.where("groups > 1"), "bucket"), "buckets")
+        waiting = rows.where("NOT spent AND group <> main")
+        if waiting.isEmpty():
+            return found
+        part = F.pmod(F.xxhash64("code"), F.lit(centres))
+        next_up = waiting.groupBy("bucket", part).agg(F.max_by(F.struct(F.col("code").alias("centre"), F.col("group").alias("its_group")), F.struct("standing", "code")).alias("c")).select("bucket", "c.*")
+        links = links.union(_alike(rows.join(next_up, "bucket").where("group <> its_group"), shingles, similarity))
+        used = next_up.select("bucket", F.col("centre").alias("code"), F.lit(True).alias("used"))
+        rows = rows.join(used, ["bucket", "code"], "left").select("bucket", "code", "standing", (F.col("spent") | F.col("used").isNotNull()).alias("spent"))
+        centres *= 4
+
+
+def _alike(paired: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``code``, ``centre`` whose shingles are alike enough, as ``u``, ``v``."""
+    pairs = paired.where("code <> centre").select(F.greatest("code", "centre").alias("u"), F.least("code", "centre").alias("v")).distinct()
+    sets = pairs.join(shingles.select(F.col("code").alias("u"), F.col("shingles").alias("left")), "u").join(shingles.select(F.col("code").alias("v"), F.col("shingles").alias("right")), "v")
+    judged = sets.select("u", "v", "left", "right").mapInPandas(_compared, "u long, v long, likeness double")
+    return stored(judged.where(F.col("likeness") >= similarity).select("u", "v"), "links")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -143,7 +153,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     Equal texts always share a group, all null and empty ones too. Rows without an id take part; a
     group of only such rows has a null ``class_id``.
     """
-    found = components(similar_texts(documents, similarity))
+    found = similar_texts(documents, similarity)
     members = documents.select("doc_id", text_code().alias("text_code"))
     grouped = members.join(found, members["text_code"] == found["node"], "left").select("doc_id", "text_code", F.coalesce("component", "text_code").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import near_dedup, substring_dedup
+from wattcast.llm import line_dedup, mixing, near_dedup, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +21,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_dedup.near_duplicate_classes(_table(spark, folder, "documents"), similarity=0.8).select("doc_id", "class_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of 150% of the corpus takes, with sources weighted 3, 1, 2 in turn."""
+    return mixing.mix(_table(spark, folder, "documents"), cycle=(3, 1, 2), share=1.5, repeats=2)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that earlier places hold."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), window=2).select("doc_id", "text", "n_lines", "n_removed")

@@ -26,7 +26,7 @@ from wattcast.llm.wordcodes import U64, Words, chained, encode, encode_bytes, in
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RUN = 3
-BUCKET_MB = 8.0
+BUCKET_MB = 4.0
 LAST_ID = (1 << 63) - 1
 COVERED = "doc long, text_code long, start int, words int"
 

@@ -20,6 +20,8 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 NON_LETTERS = bytes(b for b in range(128) if not chr(b).isalnum())
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
+#: Bytes hashed at a time, so that memory doesn't grow with eight times the text.
+BLOCK = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,8 +41,8 @@ def _byte_values() -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, dtype=U64)
+def _powers(base: int) -> np.ndarray:
+    out = np.full(BLOCK, base, dtype=U64)
     out[0] = 1
     return np.cumprod(out, dtype=U64)
 
@@ -79,10 +81,21 @@ def encode_bytes(raw: bytes, ends: np.ndarray, separators: bytes = SPACES, fold_
     is_gap = gap[data]
     edge = np.flatnonzero(np.diff(is_gap, prepend=True))
     start, end = edge[0::2], edge[1::2]
-    size = 1 << max(22, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, dtype=U64)
-    np.cumsum(values[data] * _powers(BASE, size)[: len(data)], out=sums[1:])
-    codes = mix((sums[end] - sums[start]) * _powers(BASE_INVERSE, size)[start] + (end - start).astype(U64))
+    raised, lowered = _powers(BASE), _powers(BASE_INVERSE)
+    sums = np.zeros((2, len(start)), dtype=U64)
+    scale = np.zeros(len(start), dtype=U64)
+    total = U64(0)
+    for low in range(0, len(data), BLOCK):
+        block = values[data[low : low + BLOCK]] * raised[: min(BLOCK, len(data) - low)]
+        ahead = U64(pow(BASE, low, 1 << 64))
+        before = np.concatenate([[U64(0)], np.cumsum(block, dtype=U64)]) * ahead + total
+        for row, edges in zip(sums, (start, end), strict=True):
+            a, b = np.searchsorted(edges, [low, low + BLOCK])
+            row[a:b] = before[edges[a:b] - low]
+        a, b = np.searchsorted(start, [low, low + BLOCK])
+        scale[a:b] = lowered[start[a:b] - low] * U64(pow(BASE_INVERSE, low, 1 << 64))
+        total = before[-1]
+    codes = mix((sums[1] - sums[0]) * scale + (end - start).astype(U64))
     first = np.concatenate([[0], np.searchsorted(start, ends)])
     return Words(codes, first, start, end, data)
 
@@ -121,7 +134,7 @@ def spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) + np.repeat(start - before, length)
 
 
-def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[slice]:
+def slices(texts: list[str], characters: int = 1_000_000) -> Iterator[slice]:
     """Consecutive slices of about ``characters`` each; a longer text is a slice of its own."""
     begin = size = 0
     for i, text in enumerate(texts):
