@@ -15,7 +15,7 @@ grows with the size of a group of copies, not with its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -110,12 +110,25 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Groups of different texts, by text code: ``node``, ``component``."""
     texts = documents.select(text_code().alias("code"), F.coalesce("text", F.lit("")).alias("text"))
     banded = texts.mapInPandas(_banded, "code long, bands array<long>").groupBy("code").agg(F.first("bands").alias("bands"))
-    rows = banded.select("code", F.explode("bands").alias("bucket"))
+    candidates = banded.select("code", F.explode("bands").alias("bucket"))
+
+    def sets(wanted: DataFrame) -> DataFrame:
+        return texts.join(wanted, "code", "left_semi").dropDuplicates(["code"]).mapInPandas(_shingled, "code long, shingles binary")
+
+    return linked(candidates, sets, similarity)
+
+
+def linked(rows: DataFrame, sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Groups of codes that meet in a bucket and whose sets are alike: ``node``, ``component``.
+
+    ``rows`` has ``code`` and ``bucket``; ``sets`` returns ``code`` and ``shingles`` (sorted 32-bit
+    codes as bytes) for the codes it is given.
+    """
     crowded = rows.groupBy("bucket").agg(F.min("code").alias("least"), F.max("code").alias("most"), F.count("*").alias("size")).where("least < most")
     left = rows.join(crowded.select("bucket", "size"), "bucket")
     standing = left.groupBy("code").agg(F.sum("size").alias("standing"))
     rows = stored(left.join(standing, "code").select("bucket", "code", "standing", F.lit(False).alias("spent")), "buckets")
-    shingles = stored(texts.join(standing.select("code"), "code", "left_semi").dropDuplicates(["code"]).mapInPandas(_shingled, "code long, shingles binary"), "shingles")
+    shingles = stored(sets(standing.select("code")), "shingles")
 
     hubs = rows.groupBy("bucket").agg(F.max_by("code", F.struct("standing", "code")).alias("centre"))
     links = _alike(rows.join(hubs, "bucket"), shingles, similarity)

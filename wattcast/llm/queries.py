@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import line_dedup, mixing, near_dedup, substring_dedup
+from wattcast.llm import decontaminate, line_dedup, mixing, near_dedup, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of lines that earlier places hold."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), window=2).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item's text, with at most a fifth of its words edited."""
+    return decontaminate.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), max_edits=0.2)
