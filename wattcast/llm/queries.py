@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import decontaminate, line_dedup, mixing, near_dedup, substring_dedup
+from wattcast.llm import class_lm, decontaminate, line_dedup, mixing, near_dedup, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item's text, with at most a fifth of its words edited."""
     return decontaminate.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), max_edits=0.2)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a class-based language model learned from six sevenths of them."""
+    return class_lm.score_texts(_table(spark, folder, "documents"), folds=7, held_out=2)
