@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,12 +127,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_edit
     null texts hold nothing. Every block of ``BLOCK_ITEMS`` items is sent to all tasks, so the benchmark
     may be of any size; documents are read where they lie, without a shuffle.
     """
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    blocks = max(1, math.ceil(items.count() / BLOCK_ITEMS))
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = Items([r.item_id for r in rows], [r.text for r in rows], max_edits, min_words)
+    for index in _blocks(benchmark, max_edits, min_words):
 
         def search(batches: Iterator[pd.DataFrame], index: Items = index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -145,7 +142,26 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_edit
     return found
 
 
-def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns; rows that share an id stay or go together."""
-    found = find_benchmark_passages(documents, benchmark, max_edits).select(F.col("doc_id").alias("tainted")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("tainted")), "left_anti")
+def _blocks(benchmark: DataFrame, max_edits: float, min_words: int) -> Iterator[Items]:
+    """The benchmark's items, so many at a time; at least one block, which may be empty."""
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
+    blocks = max(1, math.ceil(items.count() / BLOCK_ITEMS))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        yield Items([r.item_id for r in rows], [r.text for r in rows], max_edits, min_words)
+
+
+def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 8) -> DataFrame:
+    """The rows that hold no benchmark item, with their columns; nothing is shuffled."""
+    for index in _blocks(benchmark, max_edits, min_words):
+
+        def keep(batches: Iterator[pa.RecordBatch], index: Items = index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                clean = np.ones(len(texts), dtype=bool)
+                for part in slices(texts):
+                    clean[[part.start + hit[0] for hit in index.find(texts[part])]] = False
+                yield batch.filter(pa.array(clean))
+
+        documents = documents.mapInArrow(keep, documents.schema)
+    return documents

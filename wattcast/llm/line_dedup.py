@@ -42,17 +42,21 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 2) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_code``, ``text``, ``n_lines``, ``n_removed``.
+    """The columns of ``documents`` with the shortened ``text``, and ``n_lines`` and ``n_removed``.
 
     A line goes when it lies in a run of ``window`` lines that starts at an earlier place too: in a
     smaller ``doc_id``, or further up in the same document. All runs are judged on the texts as they
-    came in. Lines are compared without the spaces around them; blank ones are no lines; they go where other lines do. Null
-    texts count as empty; rows without an id come last; equal rows share their verdict.
+    came in. Lines are compared without the spaces around them; blank ones are no lines, and go only
+    where others do. Null texts count as empty; rows without an id come last; equal rows share their verdict.
     """
-    marked = _keyed(documents).join(repeated_lines(documents, window), ["doc", "text_code"], "left")
-    lines = F.split("text", "\n")
-    filled = F.filter(lines, lambda line: F.trim(line) != "")
+    own = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed")]
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), F.xxhash64(text).alias("text_code"), text.alias("whole"), F.struct(*[c for c in own if c.lower() != "text"]).alias("rest"))
+    marked = rows.join(repeated_lines(documents, window), ["doc", "text_code"], "left")
+    filled = F.filter(F.split("whole", "\n"), lambda line: F.trim(line) != "")
     kept = F.filter(filled, lambda line, i: ~F.array_contains("lines", i + 1))
-    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
-    removed = F.coalesce(F.size(filled) - F.size(kept), F.lit(0))
-    return marked.select("doc_id", "text_code", text.alias("text"), F.size(filled).cast("long").alias("n_lines"), F.when(F.col("lines").isNull(), 0).otherwise(removed).cast("long").alias("n_removed"))
+    short = F.when(F.col("lines").isNull(), F.col("whole")).otherwise(F.concat_ws("\n", kept))
+    removed = F.when(F.col("lines").isNull(), 0).otherwise(F.size(filled) - F.size(kept))
+    judged = marked.select("rest", short.alias("short"), F.size(filled).cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"))
+    columns = [F.col("short" if c.lower() == "text" else f"rest.`{c}`").alias(c) for c in own]
+    return judged.select(*columns, "n_lines", "n_removed")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import class_lm, decontaminate, line_dedup, mixing, near_dedup, substring_dedup
+from wattcast.llm import class_lm, decontaminate, line_dedup, mixing, near_dedup, quality, substring_dedup
+from wattcast.llm import toxicity as toxicity_grammar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +26,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, with sources weighted 3, 1, 2 in turn."""
-    return mixing.mix(_table(spark, folder, "documents"), cycle=(3, 1, 2), share=1.5, repeats=2)
+    return mixing.mix(_table(spark, folder, "documents"), cycle=(3, 1, 2), share=1.5, repeats=2).drop("text_code")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +42,15 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a class-based language model learned from six sevenths of them."""
     return class_lm.score_texts(_table(spark, folder, "documents"), folds=7, held_out=2)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labelled ones."""
+    scored = toxicity_grammar.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from four fifths of the labelled ones."""
+    scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
