@@ -24,14 +24,15 @@ from wattcast.llm.wordcodes import BASE, NON_LETTERS, U64, encode, mix, slices
 WALKS = 12
 SAMPLES = 4
 STEPS = 14
+KNOWN = 8
 BLOCK_ITEMS = 20_000
 FOUND = "doc_id long, item_id long, edits int, similarity double, start_word int"
 
 
 def _plan(seed: int = 11) -> list[tuple[int, tuple[int, ...]]]:
-    """For each walk, its multiplier and the steps it samples; the first is early, to end most walks soon."""
+    """For each walk, its multiplier and the steps it samples."""
     rng = np.random.default_rng(seed)
-    return [(int(rng.integers(1, 1 << 62)) * 2 + 1, (int(rng.integers(0, 3)), *sorted(int(x) for x in rng.choice(np.arange(3, STEPS), SAMPLES - 1, replace=False)))) for _ in range(WALKS)]
+    return [(int(rng.integers(1, 1 << 62)) * 2 + 1, tuple(int(rng.integers(0, 2)) + i * (STEPS - 2) // (SAMPLES - 1) for i in range(SAMPLES))) for _ in range(WALKS)]
 
 
 def _walk(codes: np.ndarray, bits: np.ndarray, at: np.ndarray, begin: int, end: int) -> np.ndarray:
@@ -57,57 +58,63 @@ class Items:
         words = encode([t.lower() for t in texts], NON_LETTERS)
         self.max_edits, self.tables = max_edits, []
         self.ids, self.words = ids, [words.codes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+        bits = max(16, len(words.codes).bit_length() + 4)
+        self.mask = U64((1 << bits) - 1)
+        self.known = np.zeros(1 << bits, dtype=bool)
+        self.known[(words.codes & self.mask).astype(np.int64)] = True
         for number, (factor, steps) in enumerate(_plan()):
-            keys, which, shift, first_words = [], [], [], []
+            keys, which, shift = [], [], []
             for i, codes in enumerate(self.words):
                 if len(codes) < min_words:
                     continue
                 offset = (number % 3) * max(0, len(codes) - STEPS) // 2
                 own = np.concatenate([codes[offset:], np.zeros(STEPS, U64)])
-                at, key, before = np.zeros(1, np.int64), np.zeros(1, U64), 0
-                for n, step in enumerate(steps):
+                at, key, before, sampled = np.zeros(1, np.int64), np.zeros(1, U64), 0, set()
+                for step in steps:
                     at = _walk(own, own * U64(factor), at, before, step)
                     before = step
+                    sampled.add(int(own[at][0]))
                     key = mix(key * U64(BASE) + own[at])
-                    if not n:
-                        first_words.append(own[at][0])
-                if at[0] < len(codes) - offset:
+                if at[0] < len(codes) - offset and len(sampled) == SAMPLES:  # else the key says too little
                     keys.append(key[0])
                     which.append(i)
                     shift.append(offset)
             order = np.argsort(np.array(keys, dtype=U64), kind="stable")
-            seen = np.zeros(1 << 16, dtype=bool)
-            seen[(np.array(first_words, dtype=U64) & U64(0xFFFF)).astype(np.int64)] = True
-            self.tables.append((factor, steps, np.array(keys, dtype=U64)[order], np.array(which, dtype=np.int64)[order], np.array(shift, dtype=np.int64)[order], seen))
+            likely = np.zeros(1 << bits, dtype=bool)
+            likely[(np.array(keys, dtype=U64) & self.mask).astype(np.int64)] = True
+            self.tables.append((factor, steps, likely, np.array(keys, dtype=U64)[order], np.array(which, dtype=np.int64)[order], np.array(shift, dtype=np.int64)[order]))
 
     def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, float, int]]:
         """Text number, item id, edits, similarity and first word of every passage found."""
         words = encode([t.lower() for t in texts], NON_LETTERS)
-        total = len(words.codes)
         codes = np.concatenate([words.codes, np.zeros(STEPS + 1, U64)])
         met: dict[tuple[int, int], set[int]] = {}
-        for factor, steps, keys, which, shift, seen in self.tables:
+        known = np.concatenate([[0], np.cumsum(self.known[(codes & self.mask).astype(np.int64)], dtype=np.int32)])
+        start = np.flatnonzero(known[STEPS:-2] - known[: -STEPS - 2] >= KNOWN)
+        for factor, steps, likely, keys, which, shift in self.tables:
             if not len(keys):
                 continue
             bits = codes * U64(factor)
-            start = np.arange(total)
-            at = _walk(codes, bits, start, 0, steps[0])
-            hit = np.flatnonzero(seen[(codes[at] & U64(0xFFFF)).astype(np.int64)])
-            start, at = start[hit], at[hit]
-            key = mix(codes[at])
-            for before, step in zip(steps[:-1], steps[1:], strict=True):
+            at, key, before = start, np.zeros(len(start), U64), 0
+            for step in steps:
                 at = _walk(codes, bits, at, before, step)
+                before = step
                 key = mix(key * U64(BASE) + codes[at])
-            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
+            hit = np.flatnonzero(likely[(key & self.mask).astype(np.int64)])
+            low, high = np.searchsorted(keys, key[hit], "left"), np.searchsorted(keys, key[hit], "right")
             for i in np.flatnonzero(high > low):
-                text = int(np.searchsorted(words.first, start[i], "right")) - 1
+                begin = int(start[hit[i]])
+                text = int(np.searchsorted(words.first, begin, "right")) - 1
                 for k in range(low[i], high[i]):
-                    met.setdefault((text, int(which[k])), set()).add(int(start[i] - shift[k]))
+                    met.setdefault((text, int(which[k])), set()).add(begin - int(shift[k]))
         for (text, item), starts in met.items():
             own, size = self.words[item], len(self.words[item])
             slack = math.floor(self.max_edits * size)
-            best = None
+            best, tried = None, -math.inf
             for begin in sorted(starts):
+                if begin - tried <= slack // 2:  # the stretch compared last holds this one
+                    continue
+                tried = begin
                 a = max(int(words.first[text]), begin - slack)
                 window = words.codes[a : min(int(words.first[text + 1]), begin + size + slack)]
                 edits = edit_distance(own, window)

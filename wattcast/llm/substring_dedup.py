@@ -28,7 +28,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RUN = 3
 BUCKET_MB = 4.0
 LAST_ID = (1 << 63) - 1
-COVERED = "doc long, text_code long, start int, words int"
+COVERED = "doc long, text_code int, start int, words int"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -93,7 +93,8 @@ def _stretches(words: Words, doc: np.ndarray, text_code: np.ndarray, window: int
         text = words.data[spans(begin, stop - begin)].tobytes()
         own = owner[h]
         repeats = local if i == 0 else ()
-        yield int(bucket[a]), pack(np.frombuffer(text, np.uint8), (stop - begin).astype(np.int32), doc[own], text_code[own], (at[h] - words.first[own]).astype(np.int32), n.astype(np.int32), *repeats)
+        held, place = np.unique(own, return_inverse=True)
+        yield int(bucket[a]), pack(np.frombuffer(text, np.uint8), (stop - begin).astype(np.int32), doc[held], text_code[held].astype(np.int32), place.astype(np.int32), (at[h] - words.first[own]).astype(np.int32), *repeats)
     if len(cuts) < 2 and len(start):
         yield 0, pack(*([np.zeros(0, np.int64)] * 6), *local)
 
@@ -101,7 +102,8 @@ def _stretches(words: Words, doc: np.ndarray, text_code: np.ndarray, window: int
 def _judge(packed: pd.Series, window: int) -> pd.DataFrame:
     """Stretches of one bucket's windows that an earlier document holds, and those known before."""
     rows = [unpack(x) for x in packed]
-    text, size, doc, code, start, count = (np.concatenate([r[i] for r in rows]) for i in range(6))
+    text, size, start = (np.concatenate([r[i] for r in rows]) for i in (0, 1, 5))
+    doc, code = (np.concatenate([r[i][r[4]] for r in rows]) for i in (2, 3))
     found = [np.concatenate([r[i] for r in rows if len(r) > 6] or [np.zeros(0, np.int64)]) for i in range(6, 10)]
     if len(doc):
         words = encode_bytes(text.astype(np.uint8).tobytes(), np.cumsum(size, dtype=np.int64))
@@ -111,7 +113,7 @@ def _judge(packed: pd.Series, window: int) -> pd.DataFrame:
         own = owner[hit]
         here = (doc[own], code[own], start[own] + at[hit] - words.first[own], length)
         found = [np.concatenate(pair) for pair in zip(found, here, strict=True)]
-    return pd.DataFrame({"doc": found[0].astype(np.int64), "text_code": found[1].astype(np.int64), "start": found[2].astype(np.int32), "words": (found[3] + window - 1).astype(np.int32)})
+    return pd.DataFrame({"doc": found[0].astype(np.int64), "text_code": found[1].astype(np.int32), "start": found[2].astype(np.int32), "words": (found[3] + window - 1).astype(np.int32)})
 
 
 def repeated_stretches(documents: DataFrame, window: int = 13, buckets: int | None = None) -> DataFrame:
@@ -135,7 +137,7 @@ def repeated_stretches(documents: DataFrame, window: int = 13, buckets: int | No
 def _keyed(documents: DataFrame) -> DataFrame:
     """Rows by id and text, so that rows which share an id keep their own verdicts; a null id comes last."""
     text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), F.xxhash64(text).alias("text_code"), text.alias("text"))
+    return documents.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), F.hash(text).alias("text_code"), text.alias("text"))
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
