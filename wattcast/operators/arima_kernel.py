@@ -36,12 +36,10 @@ import pyarrow.compute as pc
 LATTICE = 200  # lattice positions per unit: step 0.005
 EDGE = 199  # +-0.995
 COARSE_UNITS = np.concatenate([[-EDGE], np.arange(-190, 191, 10), [EDGE]])
-CANDIDATES = 3
-CANDIDATE_MARGIN = 3.0
 REFINE_STRIDES = (4, 1)
 WINDOW_RADIUS = 5
-MAX_MOVES = 12
 CHUNK = 256
+MIN_VALUES = 3
 
 STATUS_OK = "ok"
 STATUS_CONSTANT = "constant"
@@ -216,13 +214,13 @@ def _local_minima(J: np.ndarray, side: int) -> np.ndarray:
     return mask.reshape(n, side * side)
 
 
-def search(objective, n: int, candidates: int = CANDIDATES, margin: float = CANDIDATE_MARGIN):
+def search(objective, n: int):
     """Minimise J for n series; returns the best lattice positions and J.
 
     objective(rows, phi, theta) evaluates the series ``rows`` at (len(rows), c)
     candidate arrays, or at a (1, c) row of candidates shared by all series.
-    Coarse local minima within ``margin`` of the best coarse value start a
-    descent; each descent moves only the series that are still improving.
+    Every coarse local minimum starts a descent, which goes on until no series
+    moves: J falls with each move on a finite lattice, so it ends.
     """
     side = len(COARSE_UNITS)
     pu, tu = np.meshgrid(COARSE_UNITS, COARSE_UNITS, indexing="ij")
@@ -231,8 +229,7 @@ def search(objective, n: int, candidates: int = CANDIDATES, margin: float = CAND
     all_rows = np.arange(n)
     J = objective(all_rows, (pu / LATTICE)[None, :], (tu / LATTICE)[None, :])
     ranked = np.where(_local_minima(J, side), J, np.inf)
-    order = np.argsort(ranked, axis=1, kind="stable")[:, :candidates]
-    coarse_best = ranked[all_rows, order[:, 0]]
+    order = np.argsort(ranked, axis=1, kind="stable")[:, : int(np.isfinite(ranked).sum(axis=1).max(initial=1))]
     best_j = np.full(n, np.inf)
     best_p = pu[order[:, 0]].copy()
     best_t = tu[order[:, 0]].copy()
@@ -240,7 +237,7 @@ def search(objective, n: int, candidates: int = CANDIDATES, margin: float = CAND
     for c in range(order.shape[1]):
         idx = order[:, c]
         start_j = ranked[all_rows, idx]
-        take = np.isfinite(start_j) & (start_j <= coarse_best + margin)
+        take = np.isfinite(start_j)
         if c == 0:
             take = np.ones(n, dtype=bool)
         rows = np.flatnonzero(take)
@@ -254,9 +251,7 @@ def search(objective, n: int, candidates: int = CANDIDATES, margin: float = CAND
             op = op.ravel()[None, :]
             ot = ot.ravel()[None, :]
             active = np.arange(rows.size)
-            for _ in range(MAX_MOVES):
-                if active.size == 0:
-                    break
+            while active.size:
                 gp = np.clip(cp[active, None] + op, -EDGE, EDGE)
                 gt = np.clip(ct[active, None] + ot, -EDGE, EDGE)
                 gj = objective(rows[active], gp / LATTICE, gt / LATTICE)
@@ -326,7 +321,7 @@ def fit_series(years_flat, values_flat, offsets, fixed=None):
         if np.any(np.isinf(vals)):
             out["status"][i] = STATUS_NON_FINITE
             continue
-        if out["n_obs"][i] < 3:
+        if out["n_obs"][i] < MIN_VALUES:
             out["status"][i] = STATUS_TOO_FEW
             continue
         seen = vals[obs]

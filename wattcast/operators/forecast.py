@@ -42,6 +42,16 @@ def fit_arima(series: DataFrame, fixed: tuple[float, float] | None = None, parti
     )
 
 
+#: A series with fewer values than this gets no forecast, for the reason ``TOO_FEW``.
+MIN_VALUES = arima_kernel.MIN_VALUES
+TOO_FEW = arima_kernel.STATUS_TOO_FEW
+
+
+def value_count():
+    """Number of known values of a series array."""
+    return F.size(F.filter("values", lambda v: v.isNotNull()))
+
+
 def arima_parameters(fits: DataFrame) -> DataFrame:
     """Parameter and status row per series, as reported to users."""
     return fits.select(

@@ -84,10 +84,12 @@ def current_extract(raw: DataFrame, table: str) -> DataFrame:
 def duplicate_entity_years(raw: DataFrame, table: str) -> DataFrame:
     """(entity, Year) keys with more than one row: row count, distinct rows, load span."""
     cols = raw.columns
-    parsed = raw.withColumn(YEAR, parse_year("year")).where(F.col(YEAR).isNotNull())
+    # The stored text keeps a name of its own, as column names ignore case.
+    stored = [F.col(c).alias("year_text") if c.lower() == "year" else F.col(c) for c in cols]
+    parsed = raw.select(*stored, parse_year("year").alias(YEAR)).where(F.col(YEAR).isNotNull())
     # Distinct stored rows per key in one aggregate: a hash of the whole row
     # would risk collisions, so count the distinct row structs exactly.
-    per_version = parsed.groupBy("entity", YEAR, *[c for c in cols if c != "entity"]).agg(
+    per_version = parsed.groupBy("entity", YEAR, *["year_text" if c.lower() == "year" else c for c in cols if c != "entity"]).agg(
         F.count(F.lit(1)).alias("n")
     )
     return (

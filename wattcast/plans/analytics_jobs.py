@@ -46,15 +46,15 @@ def country_rollup(spark: SparkSession, tables_dir) -> DataFrame:
                                     t.current(spark, POPULATION))
 
 
-def approx_distinct_areas(spark: SparkSession, tables_dir, rsd: float = 0.01) -> DataFrame:
-    """Rows and a HyperLogLog++ estimate of distinct areas per country code.
+def approx_distinct_areas(spark: SparkSession, tables_dir, precision: int = 14) -> DataFrame:
+    """Rows and a HyperLogLog estimate of distinct areas per country code.
 
     The sketch has a fixed size per code, so the aggregate combines map-side
     however many rows a code holds.
     """
     raw = folder(tables_dir).extract(spark, PRODUCTION)
     return raw.groupBy("code").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("entity", rsd).alias("areas_estimate")
+        F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("entity", F.lit(precision))).alias("areas_estimate")
     )
 
 

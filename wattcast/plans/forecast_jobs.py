@@ -47,8 +47,15 @@ def arima_parameters(spark: SparkSession, tables_dir) -> DataFrame:
     return forecast.arima_parameters(series_fits(spark, tables_dir))
 
 
+def _fittable(arrays: DataFrame) -> DataFrame:
+    """Series with enough values to be fitted."""
+    return arrays.where(forecast.value_count() >= forecast.MIN_VALUES)
+
+
 def forecast_failures(spark: SparkSession, tables_dir) -> DataFrame:
-    return forecast.forecast_failures(series_fits(spark, tables_dir))
+    """Eligible series that get no forecast, found by counting values; nothing is fitted."""
+    short = eligible_arrays(spark, tables_dir).where(forecast.value_count() < forecast.MIN_VALUES)
+    return short.select(*KEYS, F.lit(forecast.TOO_FEW).alias("reason"), F.size("years").cast("long").alias("n_rows"), forecast.value_count().cast("long").alias("n_values"))
 
 
 def forecasts(spark: SparkSession, tables_dir, horizon: int = 5) -> DataFrame:
@@ -78,8 +85,10 @@ def long_horizon_forecast(spark: SparkSession, tables_dir, horizon: int = 15) ->
 
 
 def forecast_preview(spark: SparkSession, tables_dir, n: int = 20) -> DataFrame:
-    """The first ``n`` forecast rows by Entity, EnergyType and Year."""
-    return forecasts(spark, tables_dir).orderBy(ENTITY, ENERGY_TYPE, YEAR).limit(n)
+    """The first ``n`` forecast rows by Entity, EnergyType and Year; only the series they need are fitted."""
+    horizon = 5
+    first = _fittable(eligible_arrays(spark, tables_dir)).orderBy(*KEYS).limit(-(-n // horizon))
+    return forecast.forecast_from_fits(forecast.fit_arima(first, partitions=1), horizon).orderBy(ENTITY, ENERGY_TYPE, YEAR).limit(n)
 
 
 def series_forecast_lookup(spark: SparkSession, tables_dir, entity: str = "World",
@@ -93,10 +102,10 @@ def series_forecast_lookup(spark: SparkSession, tables_dir, entity: str = "World
 def forecast_with_history(spark: SparkSession, tables_dir) -> DataFrame:
     """Observed history and forecasts of every fitted series, stacked with a Period label."""
     tables = folder(tables_dir)
-    fits = forecast.fit_arima(reshape.panel_series(tables.clean_panel(spark)))
-    fitted = fits.where(F.col("status").isin("ok", "constant")).select(*KEYS)
+    series = _fittable(reshape.panel_series(tables.clean_panel(spark)))
+    fits = forecast.fit_arima(series)
     null = F.lit(None).cast("double")
-    history = tables.long_panel(spark).join(fitted, KEYS, "left_semi").select(
+    history = series.select(*KEYS, F.inline(F.arrays_zip(F.col("years").alias(YEAR), F.col("values").alias(VALUE)))).select(
         *KEYS, YEAR, F.col(VALUE), null.alias("Lower_CI"), null.alias("Upper_CI"), F.lit("Historical").alias("Period")
     )
     ahead = forecast.forecast_from_fits(fits).select(
@@ -107,7 +116,8 @@ def forecast_with_history(spark: SparkSession, tables_dir) -> DataFrame:
 
 def forecast_renewable_share(spark: SparkSession, tables_dir) -> DataFrame:
     """Forecast renewables over forecast generation per area and future year."""
-    f = forecasts(spark, tables_dir).where(F.col(ENERGY_TYPE).isin(TOTAL_RENEWABLES, GENERATION))
+    series = reshape.panel_series(folder(tables_dir).clean_panel(spark), measures=[TOTAL_RENEWABLES, GENERATION])
+    f = forecast.forecast_from_fits(forecast.fit_arima(series))
     wide = f.groupBy(ENTITY, YEAR).agg(
         F.max(F.when(F.col(ENERGY_TYPE) == TOTAL_RENEWABLES, F.col("Forecast"))).alias("renewables"),
         F.max(F.when(F.col(ENERGY_TYPE) == GENERATION, F.col("Forecast"))).alias("generation"),
@@ -229,8 +239,30 @@ def regional_forecast_totals(spark: SparkSession, tables_dir) -> DataFrame:
     """Area forecasts summed by world region, energy measure and future year."""
     tables = folder(tables_dir)
     regions = analytics.entity_regions(tables.current(spark, "renewable_production"), tables.countries(spark))
-    f = forecasts(spark, tables).join(regions, ENTITY, "inner")
+    placed = eligible_arrays(spark, tables).join(regions, ENTITY, "left_semi")
+    f = forecast.forecast_from_fits(forecast.fit_arima(placed)).join(regions, ENTITY, "inner")
     return f.groupBy("region", ENERGY_TYPE, YEAR).agg(
         F.count(F.lit(1)).alias("n_series"), F.sum("Forecast").alias("forecast_total")
     )
 
+
+
+def forecast_accuracy_by_region(spark: SparkSession, tables_dir, holdout: int = 5) -> DataFrame:
+    """Where forecasts can be trusted: held-out errors and interval coverage by world region and measure.
+
+    ``naive_mae`` is the error of repeating each series' last known value; forecasts add something
+    where ``mae`` is below it.
+    """
+    tables = folder(tables_dir)
+    regions = analytics.entity_regions(tables.current(spark, "renewable_production"), tables.countries(spark))
+    known = F.filter(F.slice("values", F.lit(1), F.size("values") - holdout), lambda v: v.isNotNull())
+    last = eligible_arrays(spark, tables).where(F.size("values") > holdout).select(*KEYS, F.try_element_at(known, F.lit(-1)).alias("last"))
+    rows = forecast_backtest(spark, tables, holdout=holdout).join(regions, ENTITY).join(last, KEYS)
+    return rows.groupBy("region", ENERGY_TYPE).agg(
+        F.count_distinct(ENTITY).alias("n_areas"),
+        F.count("*").alias("n"),
+        F.avg(F.col("covered").cast("double")).alias("coverage"),
+        F.avg("abs_error").alias("mae"),
+        F.try_divide(F.sum("abs_error"), F.sum(F.abs("actual"))).alias("relative_error"),
+        F.avg(F.abs(F.col("actual") - F.col("last"))).alias("naive_mae"),
+    )

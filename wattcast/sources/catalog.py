@@ -85,5 +85,5 @@ def check_columns(df: DataFrame, expected: StructType) -> None:
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Replace a headered CSV folder (one file per partition, no index column)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Replace a headered CSV folder (one file per partition, no index column); text keeps its spaces."""
+    df.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -8,6 +8,7 @@ Tables can be Parquet, CSV with a header, or any other Spark source format.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from wattcast.columns import EXTRACT_MEASURES, LOADED_AT, PANEL_SOURCE_COLUMNS
@@ -27,11 +28,11 @@ COUNTRIES_SCHEMA = StructType(
 
 
 def read_text_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table under a declared schema; CSV is read with its header."""
-    reader = spark.read.schema(schema)
+    """Read a table under a declared schema; CSV columns are found by the names in their header."""
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "PERMISSIVE")
-    return reader.format(fmt).load(path)
+        found = spark.read.option("header", True).csv(path)
+        return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -46,8 +47,3 @@ def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 def read_countries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_text_table(spark, path, COUNTRIES_SCHEMA, fmt)
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with every column as text, names from the header."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)

@@ -11,8 +11,8 @@ rewrites its buckets with the same rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from wattcast.operators.forecast import fit_arima, forecast_from_fits
 from wattcast.operators.panel import assemble_panel, cast_panel_measures, clean_energy_panel
 from wattcast.operators.reshape import panel_series
 from wattcast.operators.versions import pick_latest, typed_extract
-from wattcast.plans.tables import folder
+from wattcast.plans.tables import TableFolder, folder
 from wattcast.session import checkpoint_root
 from wattcast.sources.tables import PANEL_SCHEMA, extract_schema
 from wattcast.streaming.buckets import BUCKET, DEFAULT_BUCKETS, StateFolder, bucket_of, touched_buckets
@@ -233,40 +233,39 @@ def stream_forecast_refresh(spark: SparkSession, source: str, state_root: str, t
 # Runs over a folder of tables, each table file read as a one-file stream
 # ---------------------------------------------------------------------------
 
-def _fresh_state(spark: SparkSession, purpose: str) -> str:
-    return os.path.join(checkpoint_root(spark), "streams", f"{purpose}-{uuid.uuid4().hex}")
+def _state_of(spark: SparkSession, purpose: str, root: str) -> str:
+    """The folder where a job over this source keeps its progress, the same in every run."""
+    return os.path.join(checkpoint_root(spark), "streams", f"{purpose}-{hashlib.md5(root.encode()).hexdigest()}")
 
 
-def _table_sources(tables_dir) -> tuple[dict[str, str], dict[str, str]]:
-    t = folder(tables_dir)
-    return {x: t.root for x in EXTRACT_TABLES}, {x: f"{x}.{t.fmt}" for x in EXTRACT_TABLES}
+def _source(tables: TableFolder, table: str) -> str:
+    """A glob that finds the table both as one file and as a folder of part files."""
+    return f"{tables.root.rstrip('/')}/{{{table}.{tables.fmt}}}"
 
 
-def streaming_latest_extract(spark: SparkSession, tables_dir) -> DataFrame:
-    """Stream renewable_production into its current-version table."""
+def streaming_latest_extract(spark: SparkSession, tables_dir, state_root: str | None = None) -> DataFrame:
+    """Stream renewable_production into its current-version table, from where the last run stopped."""
     t = folder(tables_dir)
-    return stream_latest_versions(spark, t.root, _fresh_state(spark, "latest_extract"), PRODUCTION,
-                                  target="current_renewable_production", fmt=t.fmt,
-                                  file_glob=f"{PRODUCTION}.{t.fmt}")
+    return stream_latest_versions(spark, _source(t, PRODUCTION), state_root or _state_of(spark, "latest_extract", t.root),
+                                  PRODUCTION, target="current_renewable_production", fmt=t.fmt)
 
 
-def incremental_extract_ingest(spark: SparkSession, tables_dir) -> DataFrame:
-    """Stream the three extracts into the merged modelling panel."""
-    sources, globs = _table_sources(tables_dir)
-    return stream_panel_ingest(spark, sources, _fresh_state(spark, "extract_ingest"), target="modelling_incremental",
-                               fmt=folder(tables_dir).fmt, file_globs=globs)
+def incremental_extract_ingest(spark: SparkSession, tables_dir, state_root: str | None = None) -> DataFrame:
+    """Stream new rows of the three extracts into the merged panel, table ``modelling``."""
+    t = folder(tables_dir)
+    return stream_panel_ingest(spark, {x: _source(t, x) for x in EXTRACT_TABLES},
+                               state_root or _state_of(spark, "extract_ingest", t.root), target="modelling", fmt=t.fmt)
 
 
-def streaming_load_counts(spark: SparkSession, tables_dir) -> DataFrame:
+def streaming_load_counts(spark: SparkSession, tables_dir, state_root: str | None = None) -> DataFrame:
     """Stream the three extracts into per-day landing counts."""
-    sources, globs = _table_sources(tables_dir)
-    return stream_load_counts(spark, sources, _fresh_state(spark, "load_counts"), fmt=folder(tables_dir).fmt,
-                              file_globs=globs)
+    t = folder(tables_dir)
+    return stream_load_counts(spark, {x: _source(t, x) for x in EXTRACT_TABLES},
+                              state_root or _state_of(spark, "load_counts", t.root), fmt=t.fmt)
 
 
-def incremental_forecast_refresh(spark: SparkSession, tables_dir) -> DataFrame:
-    """Stream the delivered panel into the forecast table, refitting changed series."""
+def incremental_forecast_refresh(spark: SparkSession, tables_dir, state_root: str | None = None) -> DataFrame:
+    """Stream the delivered panel into table ``energy_forecasts``, refitting changed series."""
     t = folder(tables_dir)
-    return stream_forecast_refresh(spark, t.root, _fresh_state(spark, "forecast_refresh"),
-                                   target="energy_forecasts_incremental", fmt=t.fmt,
-                                   file_glob=f"energy_panel.{t.fmt}")
+    return stream_forecast_refresh(spark, _source(t, "energy_panel"), state_root or _state_of(spark, "forecast_refresh", t.root),
+                                   target="energy_forecasts", fmt=t.fmt)
