@@ -23,11 +23,11 @@ def components(edges: DataFrame) -> DataFrame:
     Edges have no direction; loops, nulls and repeats are ignored. Only counts and a checksum reach
     the driver, and each step is stored, so its cost doesn't pile up.
     """
-    edges = stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+    edges = stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links", narrow=True)
     before = None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before or state[0] == 0:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v")).distinct()
         before = state
-        edges = stored(_stars(edges), "links")
+        edges = stored(_stars(edges), "links", narrow=True)

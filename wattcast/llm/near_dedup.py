@@ -127,27 +127,27 @@ def linked(rows: DataFrame, sets: Callable[[DataFrame], DataFrame], similarity:
     crowded = rows.groupBy("bucket").agg(F.min("code").alias("least"), F.max("code").alias("most"), F.count("*").alias("size")).where("least < most")
     left = rows.join(crowded.select("bucket", "size"), "bucket")
     standing = left.groupBy("code").agg(F.sum("size").alias("standing"))
-    rows = stored(left.join(standing, "code").select("bucket", "code", "standing", F.lit(False).alias("spent")), "buckets")
+    rows = stored(left.join(standing, "code").select("bucket", "code", "standing", F.lit(False).alias("spent")), "buckets", narrow=True)
     shingles = stored(sets(standing.select("code")), "shingles")
 
     hubs = rows.groupBy("bucket").agg(F.max_by("code", F.struct("standing", "code")).alias("centre"))
     links = _alike(rows.join(hubs, "bucket"), shingles, similarity)
     rows = rows.join(hubs, "bucket").select("bucket", "code", "standing", (F.col("code") == F.col("centre")).alias("spent"))
-    centres = 4
+    centres = 8
     while True:
         found = components(links)
         named = rows.join(found, F.col("code") == F.col("node"), "left").select("bucket", "code", "standing", "spent", F.coalesce("component", "code").alias("group"))
         main = named.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
-        rows = stored(named.join(main.where("groups > 1"), "bucket"), "buckets")
+        rows = stored(named.join(main.where("groups > 1"), "bucket"), "buckets", narrow=True)
         waiting = rows.where("NOT spent AND group <> main")
         if waiting.isEmpty():
             return found
         part = F.pmod(F.xxhash64("code"), F.lit(centres))
         next_up = waiting.groupBy("bucket", part).agg(F.max_by(F.struct(F.col("code").alias("centre"), F.col("group").alias("its_group")), F.struct("standing", "code")).alias("c")).select("bucket", "c.*")
-        links = links.union(_alike(rows.join(next_up, "bucket").where("group <> its_group"), shingles, similarity))
+        links = found.where("node <> component").select(F.col("node").alias("u"), F.col("component").alias("v")).union(_alike(rows.join(next_up, "bucket").where("group <> its_group"), shingles, similarity))
         used = next_up.select("bucket", F.col("centre").alias("code"), F.lit(True).alias("used"))
         rows = rows.join(used, ["bucket", "code"], "left").select("bucket", "code", "standing", (F.col("spent") | F.col("used").isNotNull()).alias("spent"))
-        centres *= 4
+        centres *= 16
 
 
 def _alike(paired: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -155,7 +155,7 @@ def _alike(paired: DataFrame, shingles: DataFrame, similarity: float) -> DataFra
     pairs = paired.where("code <> centre").select(F.greatest("code", "centre").alias("u"), F.least("code", "centre").alias("v")).distinct()
     sets = pairs.join(shingles.select(F.col("code").alias("u"), F.col("shingles").alias("left")), "u").join(shingles.select(F.col("code").alias("v"), F.col("shingles").alias("right")), "v")
     judged = sets.select("u", "v", "left", "right").mapInPandas(_compared, "u long, v long, likeness double")
-    return stored(judged.where(F.col("likeness") >= similarity).select("u", "v"), "links")
+    return stored(judged.where(F.col("likeness") >= similarity).select("u", "v"), "links", narrow=True)
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

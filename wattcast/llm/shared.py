@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.session import checkpoint_root
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
     """The rows of ``df`` written as Parquet to the shared checkpoint folder and read back.
 
-    This cuts the lineage, so a lost executor costs a file read and not the whole job.
+    This cuts the lineage, so a lost executor costs a file read and not the whole job. ``narrow`` rows
+    of a few numbers go to a few files per core, not to one for each shuffle partition.
     """
     spark = df.sparkSession
+    if narrow:
+        df = df.coalesce(spark.sparkContext.defaultParallelism * 4)
     path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -47,7 +50,3 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, folds:
 def text_megabytes(documents: DataFrame) -> float:
     """Size of all texts, to choose how many buckets a job deals them into."""
     return (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 1e6
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
