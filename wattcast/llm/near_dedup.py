@@ -7,10 +7,10 @@ later than every register's, so most shingles draw one number. Registers are joi
 that share a band are candidates, and their exact Jaccard similarity decides.
 
 Copies collapse to one text first. In each band's bucket, all texts are compared with the one that
-shares most buckets with others, not with each other: that links nearly all of a group of copies. What
-is still apart from the bucket's largest group is then compared with the rest of the bucket, until no
-pair of candidates in different groups is left unseen. So no link between groups is lost, and work
-grows with the size of a group of copies, not with its square.
+shares most buckets with others, not with each other: that links nearly all of a group of copies. A text
+that was compared with its whole bucket leaves it. Of the others, those outside the bucket's largest
+group are compared with the rest, first a few and then all. Shingles that no other text has bound the
+similarity that a pair can reach; pairs whose bound is too low can't be links and are not compared.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from wattcast.llm.wordcodes import BASE, U64, chained, encode, inside, mix, slic
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Texts of a bucket that are compared with all others before the rest are.
+FIRST_CENTRES = 16
 
 
 def text_code():
@@ -127,32 +129,56 @@ def linked(rows: DataFrame, sets: Callable[[DataFrame], DataFrame], similarity:
     crowded = rows.groupBy("bucket").agg(F.min("code").alias("least"), F.max("code").alias("most"), F.count("*").alias("size")).where("least < most")
     left = rows.join(crowded.select("bucket", "size"), "bucket")
     standing = left.groupBy("code").agg(F.sum("size").alias("standing"))
-    rows = stored(left.join(standing, "code").select("bucket", "code", "standing", F.lit(False).alias("spent")), "buckets", narrow=True)
+    rows = stored(left.join(standing, "code").select("bucket", "code", "standing"), "buckets", narrow=True)
     shingles = stored(sets(standing.select("code")), "shingles")
 
     hubs = rows.groupBy("bucket").agg(F.max_by("code", F.struct("standing", "code")).alias("centre"))
-    links = _alike(rows.join(hubs, "bucket"), shingles, similarity)
-    rows = rows.join(hubs, "bucket").select("bucket", "code", "standing", (F.col("code") == F.col("centre")).alias("spent"))
-    centres = 8
-    while True:
-        found = components(links)
-        named = rows.join(found, F.col("code") == F.col("node"), "left").select("bucket", "code", "standing", "spent", F.coalesce("component", "code").alias("group"))
-        main = named.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
-        rows = stored(named.join(main.where("groups > 1"), "bucket"), "buckets", narrow=True)
-        waiting = rows.where("NOT spent AND group <> main")
-        if waiting.isEmpty():
+    met = rows.join(hubs, "bucket").where("code <> centre")
+    links = _alike(met, shingles, similarity)
+    found = components(links)
+    apart = _apart(met.select("bucket", "code", "standing"), found)
+    rows = apart.drop("group", "main").join(_own_shingles(apart, shingles), "code").where(F.col("shared") >= similarity * (F.col("shared") + F.col("own")))
+
+    most_shared, least_shared = F.greatest("shared", "its_shared"), F.least("shared", "its_shared")
+    may_be_alike = least_shared >= similarity * (most_shared + F.col("own") + F.col("its_own"))
+    for part in (F.pmod(F.xxhash64("code"), F.lit(FIRST_CENTRES)), F.col("code")):
+        rows = _apart(rows, found)
+        if rows.isEmpty():
             return found
-        part = F.pmod(F.xxhash64("code"), F.lit(centres))
-        next_up = waiting.groupBy("bucket", part).agg(F.max_by(F.struct(F.col("code").alias("centre"), F.col("group").alias("its_group")), F.struct("standing", "code")).alias("c")).select("bucket", "c.*")
-        links = found.where("node <> component").select(F.col("node").alias("u"), F.col("component").alias("v")).union(_alike(rows.join(next_up, "bucket").where("group <> its_group"), shingles, similarity))
-        used = next_up.select("bucket", F.col("centre").alias("code"), F.lit(True).alias("used"))
-        rows = rows.join(used, ["bucket", "code"], "left").select("bucket", "code", "standing", (F.col("spent") | F.col("used").isNotNull()).alias("spent"))
-        centres *= 16
+        its = F.struct(F.col("code").alias("centre"), F.col("group").alias("its_group"), F.col("shared").alias("its_shared"), F.col("own").alias("its_own"))
+        next_up = rows.where("group <> main").groupBy("bucket", part).agg(F.max_by(its, F.struct("standing", "code")).alias("c")).select("bucket", "c.*")
+        links = _alike(rows.join(next_up, "bucket").where((F.col("group") != F.col("its_group")) & may_be_alike), shingles, similarity)
+        rows = rows.drop("group", "main").join(next_up.select("bucket", F.col("centre").alias("code")), ["bucket", "code"], "left_anti")
+        if not links.isEmpty():
+            found = components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
+    return found
+
+
+def _apart(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several groups, with ``group`` and the bucket's largest one, ``main``."""
+    named = rows.join(found, F.col("code") == F.col("node"), "left").select(*rows.columns, F.coalesce("component", "code").alias("group"))
+    main = named.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
+    return stored(named.join(main.where("groups > 1").select("bucket", "main"), "bucket"), "buckets", narrow=True)
+
+
+def _own_shingles(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """How many shingles of each text in ``rows`` no other one has, and how many are left: ``code``, ``own``, ``shared``."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for code, held in zip(batch["code"], batch["shingles"], strict=True):
+                yield pd.DataFrame({"shingle": np.frombuffer(held, np.int32), "code": code})
+
+    wanted = shingles.join(rows.select("code"), "code", "left_semi")
+    places = wanted.mapInPandas(listed, "shingle int, code long").groupBy("shingle").agg(F.min("code").alias("code"), F.max("code").alias("last"))
+    own = places.where("code = last").groupBy("code").agg(F.count("*").alias("own"))
+    size = F.octet_length("shingles") / 4
+    return wanted.join(own, "code", "left").select("code", F.coalesce("own", F.lit(0)).alias("own"), (size - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
 def _alike(paired: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``code``, ``centre`` whose shingles are alike enough, as ``u``, ``v``."""
-    pairs = paired.where("code <> centre").select(F.greatest("code", "centre").alias("u"), F.least("code", "centre").alias("v")).distinct()
+    pairs = paired.select(F.greatest("code", "centre").alias("u"), F.least("code", "centre").alias("v")).distinct()
     sets = pairs.join(shingles.select(F.col("code").alias("u"), F.col("shingles").alias("left")), "u").join(shingles.select(F.col("code").alias("v"), F.col("shingles").alias("right")), "v")
     judged = sets.select("u", "v", "left", "right").mapInPandas(_compared, "u long, v long, likeness double")
     return stored(judged.where(F.col("likeness") >= similarity).select("u", "v"), "links", narrow=True)
