@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -12,6 +13,7 @@ from wattcast.columns import EXTRACT_TABLES, PRODUCTION
 from wattcast.plans import forecast_jobs, ingest_jobs
 from wattcast.plans.tables import TableFolder
 from wattcast.streaming import jobs
+from wattcast.streaming.buckets import StateFolder
 
 
 def land_in_pieces(spark, df, folder, pieces):
@@ -70,3 +72,30 @@ def test_forecast_refresh_matches_full_run(spark, sf0001):
                                        max_files_per_trigger=1, buckets=8)
     expected = forecast_jobs.forecasts(spark, tables)
     same_rows(out.toPandas(), expected.toPandas(), rel=1e-9, abs_=1e-9)
+
+
+def test_a_crash_between_writes_loses_nothing_and_small_batches_write_little(spark, sf0001, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="stream-crash-")
+    tables = TableFolder(sf0001)
+    sources = {t: os.path.join(scratch, t) for t in EXTRACT_TABLES}
+    for t in EXTRACT_TABLES:
+        land_in_pieces(spark, tables.extract(spark, t), sources[t], 1)
+    state = os.path.join(scratch, "state")
+    append = StateFolder.append
+
+    def failing(self, df, name, keys, epoch):
+        append(self, df.limit(5) if name == "panel" else df, name, keys, epoch)
+        if name == "panel":
+            raise OSError("made up: the job dies in the middle of a write")
+
+    monkeypatch.setattr(StateFolder, "append", failing)
+    with pytest.raises(Exception, match="dies in the middle"):
+        jobs.stream_panel_ingest(spark, sources, state, target="t_crash", buckets=8)
+    monkeypatch.undo()
+    out = jobs.stream_panel_ingest(spark, sources, state, target="t_crash", buckets=8)
+    same_rows(out.toPandas(), ingest_jobs.built_panel(spark, tables).toPandas())
+
+    tables.extract(spark, PRODUCTION).limit(1).write.mode("append").parquet(sources[PRODUCTION])
+    jobs.stream_panel_ingest(spark, sources, state, target="t_crash", buckets=8)
+    for log in (f"current_{PRODUCTION}", "panel"):
+        assert StateFolder(state).log(spark, log).where("epoch = 1").count() <= 1

@@ -48,13 +48,23 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+    spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {name}")
     spark.catalog.createTable(name, path=folder, source=fmt)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 
+def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace view ``name``, also where a table had that name; returns its rows."""
+    ensure_database(spark, name)
+    if table_location(spark, name):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
 def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Append rows to table ``name``, creating it on first use."""
     spark = df.sparkSession

@@ -1,12 +1,13 @@
-"""Tables split into hash buckets of a key, rewritten one bucket at a time.
+"""Append-only change logs that hold the state of a streaming job.
 
-An upsert touches only the buckets holding the keys of a new batch: those
-buckets are read (partition pruning skips the rest), merged with the batch,
-checkpointed to shared storage so the result no longer depends on the files
-it replaces, and written back with dynamic partition overwrite. Rewriting a
-bucket with the same rows is harmless, so a replayed batch changes nothing.
+Every micro-batch appends the rows it changed, tagged with its batch number, and
+a key's newest row counts. A batch therefore writes in proportion to its own
+size, no earlier file is ever touched, and a crash in the middle of a write
+loses nothing: the replayed batch appends the same rows again, which changes no
+result. Files are split by a hash bucket of the key, so a small batch reads back
+only the buckets of its keys.
 
-Tables live under a state folder together with the stream's checkpoint, so a
+Logs live under a state folder together with the stream's checkpoint, so a
 restart that reuses the folder resumes, and a new folder starts afresh.
 """
 
@@ -17,12 +18,13 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wattcast.session import checkpoint_root
+from wattcast.sources.catalog import replace_view
 
 BUCKET = "bucket"
+EPOCH = "epoch"
 DEFAULT_BUCKETS = 64
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -30,45 +32,50 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
 
 
 class StateFolder:
-    """The checkpoint and bucketed tables of one streaming job."""
+    """The checkpoint and change logs of one streaming job."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS):
         self.root = root
+        self.buckets = buckets
 
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "checkpoint")
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, "tables", name)
+        return os.path.join(self.root, "logs", name)
 
-    def read(self, spark: SparkSession, name: str, schema: StructType | None = None,
-             buckets: list[int] | None = None) -> DataFrame | None:
-        """The table's rows (only the given buckets), or None before its first write."""
+    def append(self, df: DataFrame, name: str, keys: list[str], epoch: int) -> None:
+        """Add the rows that batch ``epoch`` changed."""
+        tagged = df.withColumn(BUCKET, bucket_of(keys, self.buckets)).withColumn(EPOCH, F.lit(epoch).cast("long"))
+        tagged.write.mode("append").partitionBy(BUCKET, EPOCH).parquet(self.path(name))
+
+    def log(self, spark: SparkSession, name: str, touched: list[int] | None = None) -> DataFrame | None:
+        """All rows of a log (only of the buckets ``touched``), or None before its first row."""
         try:
-            reader = spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            df = reader.parquet(self.path(name))
-        except AnalysisException:
+            df = spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() in NOT_WRITTEN:
+                return None
+            raise
+        return df if touched is None else df.where(F.col(BUCKET).isin(touched))
+
+    def newest(self, spark: SparkSession, name: str, keys: list[str], touched: list[int], before: int) -> DataFrame | None:
+        """Each key's newest row as it stood before batch ``before``."""
+        rows = self.log(spark, name, touched)
+        if rows is None:
             return None
-        return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
-
-    def write(self, df: DataFrame, name: str, partition_cols: tuple[str, ...] = (BUCKET,)) -> None:
-        """Overwrite the partitions present in ``df``, leaving the others."""
-        checkpoint_root(df.sparkSession)
-        stable = df.checkpoint()
-        (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).format("parquet").save(self.path(name)))
-
-    def publish(self, spark: SparkSession, name: str, table: str) -> DataFrame:
-        """Point catalog table ``table`` at the state table ``name``; return its rows."""
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=self.path(name), source="parquet")
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        return spark.table(table)
-
-
-def touched_buckets(batch: DataFrame) -> list[int]:
-    """Bucket numbers present in a batch: at most the bucket count."""
-    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+        columns = [c for c in rows.columns if c not in (BUCKET, EPOCH)]
+        latest = rows.where(F.col(EPOCH) < before).groupBy(*keys).agg(F.max_by(F.struct(*columns), EPOCH).alias("newest"))
+        return latest.select("newest.*")
+
+    def publish_newest(self, spark: SparkSession, name: str, keys: list[str], columns: list[str], target: str) -> DataFrame:
+        """Catalog view ``target`` over each key's newest row."""
+        listed, grouped = (", ".join(f"`{c}`" for c in names) for names in (columns, keys))
+        return replace_view(spark, target, f"SELECT newest.* FROM (SELECT max_by(struct({listed}), {EPOCH}) AS newest "
+                                           f"FROM parquet.`{self.path(name)}` GROUP BY {grouped})")
+
+
+def touched_buckets(keyed: DataFrame, keys: list[str], buckets: int) -> list[int]:
+    """Bucket numbers of the keys in a batch: at most the bucket count."""
+    return sorted(r[0] for r in keyed.select(bucket_of(keys, buckets)).distinct().collect())

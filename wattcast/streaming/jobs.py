@@ -1,12 +1,12 @@
 """Streaming upserts of the extracts and the delivered panel.
 
 Sources are append-only folders of files read with Structured Streaming under
-the declared text schemas; each micro-batch is merged into bucketed state
-tables by ``foreachBatch``. No watermark is set: a row that lands months late
+the declared text schemas; ``foreachBatch`` appends what each micro-batch
+changes to the job's logs, and a catalog view shows the newest rows. No watermark is set: a row that lands months late
 is merged like any other, and its load time decides whether it wins.
 Progress is kept in the checkpoint of the state folder, so a stopped job
 restarts after its last committed batch; a batch replayed after a failure
-rewrites its buckets with the same rows.
+appends the same rows again, which changes no result.
 """
 
 from __future__ import annotations
@@ -18,17 +18,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.columns import PANEL_MEASURES, EXTRACT_MEASURES, EXTRACT_TABLES, GENERATION_TABLE, LOADED_AT, POPULATION, PRODUCTION
-from wattcast.operators.forecast import fit_arima, forecast_from_fits
+from wattcast.columns import (
+    ENERGY_TYPE,
+    ENTITY,
+    EXTRACT_MEASURES,
+    EXTRACT_TABLES,
+    GENERATION_TABLE,
+    LOADED_AT,
+    PANEL_COLUMNS,
+    PANEL_MEASURES,
+    POPULATION,
+    PRODUCTION,
+    YEAR,
+)
+from wattcast.functions.parsing import parse_year
+from wattcast.operators.forecast import FORECAST_COLUMNS, fit_arima, forecast_from_fits
 from wattcast.operators.panel import assemble_panel, cast_panel_measures, clean_energy_panel
-from wattcast.operators.reshape import panel_series
+from wattcast.operators.reshape import SERIES_KEYS, panel_series
 from wattcast.operators.versions import pick_latest, typed_extract
 from wattcast.plans.tables import TableFolder, folder
 from wattcast.session import checkpoint_root
+from wattcast.sources.catalog import replace_view
 from wattcast.sources.tables import PANEL_SCHEMA, extract_schema
-from wattcast.streaming.buckets import BUCKET, DEFAULT_BUCKETS, StateFolder, bucket_of, touched_buckets
+from wattcast.streaming.buckets import DEFAULT_BUCKETS, EPOCH, StateFolder, touched_buckets
 
 PANEL_DDL = ", ".join(["Entity string", "Year int"] + [f"{m} double" for m in PANEL_MEASURES])
+VERSION_KEYS = ["entity", YEAR]
 ALL_MEASURES = [m for t in EXTRACT_TABLES for m in EXTRACT_MEASURES[t]]
 
 
@@ -53,36 +68,34 @@ def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str, name:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _merge_current(state: StateFolder, spark: SparkSession, table: str, rows: DataFrame, buckets: int) -> list[int]:
-    """Merge raw extract rows into the current-version state of ``table``."""
-    measures = EXTRACT_MEASURES[table]
-    typed = typed_extract(rows, measures).withColumn(BUCKET, bucket_of(["entity", "Year"], buckets))
-    touched = touched_buckets(typed)
+def _merge_current(state: StateFolder, spark: SparkSession, table: str, rows: DataFrame, epoch: int) -> None:
+    """Append the current versions of the area-years that raw extract rows touch."""
+    measures, name = EXTRACT_MEASURES[table], f"current_{table}"
+    fresh = pick_latest(typed_extract(rows, measures), measures)
+    touched = touched_buckets(fresh, VERSION_KEYS, state.buckets)
     if not touched:
-        return []
-    cols = ["entity", "code", "Year", "year_text", *measures, LOADED_AT]
-    merged = typed.select(*cols)
-    old = state.read(spark, f"current_{table}", buckets=touched)
+        return
+    old = state.newest(spark, name, VERSION_KEYS, touched, epoch)
     if old is not None:
-        merged = merged.unionByName(old.select(*cols))
-    latest = pick_latest(merged, measures).withColumn(BUCKET, bucket_of(["entity", "Year"], buckets))
-    state.write(latest, f"current_{table}")
-    return touched
+        landed = fresh.select(F.col("entity").alias("landed_entity"), F.col(YEAR).alias("landed_year"))
+        same_key = F.col("entity").eqNullSafe(F.col("landed_entity")) & (F.col(YEAR) == F.col("landed_year"))
+        fresh = pick_latest(fresh.unionByName(old.join(landed, same_key, "left_semi")), measures)
+    state.append(fresh, name, VERSION_KEYS, epoch)
 
 
 def stream_latest_versions(spark: SparkSession, source: str, state_root: str, table: str = PRODUCTION,
                            target: str | None = None, fmt: str = "parquet", file_glob: str | None = None,
                            max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert an extract stream into its current-version table keyed by (entity, Year)."""
-    state = StateFolder(state_root)
+    state = StateFolder(state_root, buckets)
     stream = file_stream(spark, source, extract_schema(table), fmt, file_glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _merge_current(state, spark, table, batch, buckets)
+        _merge_current(state, spark, table, batch, epoch)
 
     run_until_caught_up(stream, handle, state.checkpoint)
-    out = state.publish(spark, f"current_{table}", target or f"current_{table}")
-    return out.drop(BUCKET, "year_text")
+    columns = ["entity", "code", YEAR, *EXTRACT_MEASURES[table], LOADED_AT]
+    return state.publish_newest(spark, f"current_{table}", VERSION_KEYS, columns, target or f"current_{table}")
 
 
 def _unified(df: DataFrame, table: str) -> DataFrame:
@@ -112,28 +125,40 @@ def stream_panel_ingest(spark: SparkSession, sources: dict[str, str], state_root
     """Incremental ingest: keep the merged modelling panel current as extract rows land.
 
     Each batch updates the current versions of the extracts it carries and
-    rebuilds the panel rows of the buckets it touched from those versions.
+    then the panel rows of its own area-years.
     """
-    state = StateFolder(state_root)
+    state = StateFolder(state_root, buckets)
     stream = extract_streams(spark, sources, fmt, file_globs, max_files_per_trigger)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        touched: set[int] = set()
+    def upsert(batch: DataFrame, epoch: int) -> None:
         for t in EXTRACT_TABLES:
             rows = batch.where(F.col("table_name") == t).select("entity", "code", "year", *EXTRACT_MEASURES[t], LOADED_AT)
-            touched.update(_merge_current(state, spark, t, rows, buckets))
-        if not touched:
-            return
-        cur = {t: state.read(spark, f"current_{t}", buckets=sorted(touched)) for t in EXTRACT_TABLES}
-        if any(v is None for v in cur.values()):
+            _merge_current(state, spark, t, rows, epoch)
+        keys = batch.select("entity", parse_year("year").alias(YEAR)).where(F.col(YEAR).isNotNull()).distinct()
+        touched = touched_buckets(keys, VERSION_KEYS, buckets)
+        current = {t: state.newest(spark, f"current_{t}", VERSION_KEYS, touched, epoch + 1) for t in EXTRACT_TABLES}
+        if any(rows is None for rows in current.values()):
             return
-        panel = assemble_panel(cur[PRODUCTION], cur[GENERATION_TABLE], cur[POPULATION])
-        state.write(panel.withColumn(BUCKET, bucket_of(["Entity", "Year"], buckets)), "panel")
+        changed = {t: rows.join(keys, VERSION_KEYS, "left_semi") for t, rows in current.items()}
+        state.append(assemble_panel(changed[PRODUCTION], changed[GENERATION_TABLE], changed[POPULATION]), "panel", [ENTITY, YEAR], epoch)
 
-    run_until_caught_up(stream, handle, state.checkpoint)
-    if state.read(spark, "panel") is None:
+    run_until_caught_up(stream, _kept(upsert), state.checkpoint)
+    if state.log(spark, "panel") is None:
         return spark.createDataFrame([], PANEL_DDL)
-    return state.publish(spark, "panel", target).drop(BUCKET)
+    return state.publish_newest(spark, "panel", [ENTITY, YEAR], PANEL_COLUMNS, target)
+
+
+def _kept(handle):
+    """``handle`` with the batch kept in memory or on disk, as its steps read it several times."""
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    return run
 
 
 def stream_load_counts(spark: SparkSession, sources: dict[str, str], state_root: str, fmt: str = "parquet",
@@ -141,32 +166,24 @@ def stream_load_counts(spark: SparkSession, sources: dict[str, str], state_root:
                        target: str = "extract_load_counts") -> DataFrame:
     """Rows landed per extract and load day, with distinct areas; late rows count.
 
-    Each batch writes its partial counts per (table, day, area) into its own
-    epoch partition, so a replayed batch overwrites itself; the result sums
-    the partitions.
+    Each batch appends its counts per (table, day, area). A replayed batch appends
+    the same counts under the same batch number, and these count once.
     """
     state = StateFolder(state_root)
     stream = extract_streams(spark, sources, fmt, file_globs, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        partial = batch.groupBy("table_name", F.to_date(LOADED_AT).alias("load_date"), "entity").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        state.write(partial.withColumn("epoch", F.lit(epoch)), "landed", partition_cols=("epoch",))
+        partial = batch.groupBy("table_name", F.to_date(LOADED_AT).alias("load_date"), "entity").agg(F.count("*").alias("n"))
+        state.append(partial, "landed", ["entity"], epoch)
 
     run_until_caught_up(stream, handle, state.checkpoint)
-    landed = state.read(spark, "landed")
-    schema = "table_name string, load_date date, n_rows bigint, n_areas bigint"
-    if landed is None:
-        return spark.createDataFrame([], schema)
-    state.publish(spark, "landed", target)
-    return landed.groupBy("table_name", "load_date").agg(
-        F.sum("n").alias("n_rows"), F.count_distinct("entity").alias("n_areas")
-    )
-
-
-SERIES_STATE = "series"
-FORECAST_STATE = "forecasts"
+    if state.log(spark, "landed") is None:
+        return spark.createDataFrame([], "table_name string, load_date date, n_rows bigint, n_areas bigint")
+    return replace_view(spark, target, f"""
+        SELECT table_name, load_date, sum(n) AS n_rows, count(DISTINCT entity) AS n_areas
+        FROM (SELECT table_name, load_date, entity, max(n) AS n FROM parquet.`{state.path("landed")}`
+              GROUP BY table_name, load_date, entity, {EPOCH})
+        GROUP BY table_name, load_date""")
 
 
 def stream_forecast_refresh(spark: SparkSession, source: str, state_root: str, target: str = "energy_forecasts",
@@ -175,58 +192,42 @@ def stream_forecast_refresh(spark: SparkSession, source: str, state_root: str, t
                             horizon: int = 5) -> DataFrame:
     """Keep the forecast table current as delivered panel rows arrive.
 
-    Panel rows are staged per entity bucket; for each touched bucket the clean
-    panel and its series are rebuilt, compared with the stored series, and
-    only the series whose points changed are refitted. A series that stops
-    qualifying loses its forecasts. Marker rows (``live`` false) keep a bucket
-    that became empty from showing stale rows.
+    Panel rows are kept by entity bucket. For the areas of a batch the clean panel
+    and its series are rebuilt and compared with the stored series; only those
+    whose points changed are refitted. A series and its forecasts are stored as
+    one row; one that stops qualifying gets a row without forecasts.
     """
-    state = StateFolder(state_root)
+    state = StateFolder(state_root, buckets)
     stream = file_stream(spark, source, PANEL_SCHEMA, fmt, file_glob, max_files_per_trigger)
-    keys = ["Entity", "EnergyType"]
 
-    def markers(touched, like: DataFrame) -> DataFrame:
-        base = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name not in (BUCKET, "live")]
-        return base.select(*cols, F.lit(False).alias("live"), BUCKET)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        staged = batch.withColumn(BUCKET, bucket_of(["entity"], buckets)).withColumn("epoch", F.lit(epoch))
-        touched = touched_buckets(staged)
+    def refit(batch: DataFrame, epoch: int) -> None:
+        areas = batch.select("entity").where("entity IS NOT NULL").distinct()
+        touched = touched_buckets(areas, ["entity"], buckets)
         if not touched:
             return
-        state.write(staged, "panel_rows", partition_cols=(BUCKET, "epoch"))
-        raw = state.read(spark, "panel_rows", buckets=touched).drop(BUCKET, "epoch")
-        series = (panel_series(clean_energy_panel(cast_panel_measures(raw)))
-                  .withColumn(BUCKET, bucket_of(["Entity"], buckets)))
-        old_series = state.read(spark, SERIES_STATE, buckets=touched)
-        if old_series is not None:
-            old_series = old_series.where("live")
-            same = series.alias("n").join(
-                old_series.alias("o"),
-                [F.col(f"n.{k}") == F.col(f"o.{k}") for k in keys]
-                + [F.col("n.years") == F.col("o.years"), F.col("n.values").eqNullSafe(F.col("o.values"))],
-                "left_semi",
-            )
-            changed = series.join(same.select(*keys), keys, "left_anti")
-        else:
-            changed = series
-        fresh = forecast_from_fits(fit_arima(changed), horizon).withColumn(BUCKET, bucket_of(["Entity"], buckets))
-        old_fc = state.read(spark, FORECAST_STATE, buckets=touched)
-        kept_keys = series.join(changed.select(*keys), keys, "left_anti").select(*keys)
-        rows = fresh
-        if old_fc is not None:
-            rows = rows.unionByName(old_fc.where("live").drop("live").join(kept_keys, keys, "left_semi"))
-        rows = rows.withColumn("live", F.lit(True))
-        state.write(rows.unionByName(markers(touched, rows)), FORECAST_STATE)
-        series_rows = series.withColumn("live", F.lit(True))
-        state.write(series_rows.unionByName(markers(touched, series_rows)), SERIES_STATE)
-
-    run_until_caught_up(stream, handle, state.checkpoint)
-    schema = "Entity string, EnergyType string, Year int, Forecast double, Lower_CI double, Upper_CI double"
-    if state.read(spark, FORECAST_STATE) is None:
-        return spark.createDataFrame([], schema)
-    return state.publish(spark, FORECAST_STATE, target).where("live").drop("live", BUCKET)
+        state.append(batch, "panel_rows", ["entity"], epoch)
+        raw = state.log(spark, "panel_rows", touched).join(areas, "entity", "left_semi")
+        series = panel_series(clean_energy_panel(cast_panel_measures(raw)))
+        old = state.newest(spark, "series", SERIES_KEYS, touched, epoch)
+        changed = series
+        if old is not None:
+            old = old.where("years IS NOT NULL").join(areas.select(F.col("entity").alias(ENTITY)), ENTITY, "left_semi")
+            before = old.select(*SERIES_KEYS, F.struct("years", "values").alias("before"))
+            both = series.join(before, SERIES_KEYS, "full")
+            changed = both.where(~F.struct("years", "values").eqNullSafe(F.col("before"))).drop("before")
+        changed = changed.persist()
+        fits = fit_arima(changed.where("years IS NOT NULL"))
+        ahead = forecast_from_fits(fits, horizon).groupBy(*SERIES_KEYS).agg(F.collect_list(F.struct(*FORECAST_COLUMNS[2:])).alias("forecasts"))
+        state.append(changed.join(ahead, SERIES_KEYS, "left"), "series", [ENTITY], epoch)
+        changed.unpersist()
+
+    run_until_caught_up(stream, _kept(refit), state.checkpoint)
+    if state.log(spark, "series") is None:
+        return spark.createDataFrame([], "Entity string, EnergyType string, Year int, Forecast double, Lower_CI double, Upper_CI double")
+    return replace_view(spark, target, f"""
+        SELECT {ENTITY}, {ENERGY_TYPE}, inline(forecasts)
+        FROM (SELECT {ENTITY}, {ENERGY_TYPE}, max_by(forecasts, {EPOCH}) AS forecasts FROM parquet.`{state.path("series")}`
+              GROUP BY {ENTITY}, {ENERGY_TYPE})""")
 
 
 # ---------------------------------------------------------------------------
@@ -235,7 +236,7 @@ def stream_forecast_refresh(spark: SparkSession, source: str, state_root: str, t
 
 def _state_of(spark: SparkSession, purpose: str, root: str) -> str:
     """The folder where a job over this source keeps its progress, the same in every run."""
-    return os.path.join(checkpoint_root(spark), "streams", f"{purpose}-{hashlib.md5(root.encode()).hexdigest()}")
+    return os.path.join(checkpoint_root(spark), "stream-logs", f"{purpose}-{hashlib.md5(root.encode()).hexdigest()}")
 
 
 def _source(tables: TableFolder, table: str) -> str:
