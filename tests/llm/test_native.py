@@ -54,6 +54,13 @@ def test_repeated_lines(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_long_lines_need_no_repeated_neighbour(spark):
+    words, unspaced = "one two three four five six seven eight nine ten", "永" * 60
+    texts = [f"a\n{words}\nb\nAnd.\nc\n{unspaced}\nd", f"e\n {words}\nf\nAnd.\ng\n{unspaced}\nh", f"i\n{words[:-4]}\nj\n{words}\nk\n{words}\nl"]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "e\nf\nAnd.\ng\nh", f"i\n{words[:-4]}\nj\nk\nl"]
+
+
 def test_apportion_by_highest_quotients():
     rng = np.random.default_rng(1)
     for _ in range(50):

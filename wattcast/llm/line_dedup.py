@@ -4,7 +4,8 @@ Winnowing: among each ``window`` consecutive line hashes the smallest one is the
 so two places that share a run of that length share a fingerprint in it. Fingerprints travel with the
 lines around them that can belong to their windows; those seen once are dropped, the others are joined
 on their hash and extended both ways, which settles every window exactly. The edges of a document count
-as a line: a heading or a licence line that many documents open or close with is a run of two.
+as a line: a heading or a licence line that many documents open or close with is a run of two. A line too
+long to repeat by chance is a run by itself; short ones such as "And." need a repeated neighbour.
 """
 
 from __future__ import annotations
@@ -13,26 +14,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LAST_ID = (1 << 63) - 1
+#: A line of so many words, or of so many characters where words have no spaces between them, is long.
+LONG_WORDS = 10
+LONG_CHARACTERS = 60
 
 
-def _line_hashes(text: Column) -> Column:
-    """Hashes of the lines, trimmed, with one for the document's start and end; blank lines don't count."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+def _lines(text: Column) -> Column:
+    """The lines, trimmed; blank ones don't count."""
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def _line_hashes(lines: Column) -> Column:
+    """Hashes of the lines, with one for the document's start and end."""
     return F.concat(F.array(F.lit(1).cast("long")), F.transform(lines, lambda line: F.xxhash64(line)), F.array(F.lit(2).cast("long")))
 
 
+def _long_lines(lines: Column) -> Column:
+    """Places of the long lines among the hashes, from 1."""
+    places = F.transform(lines, lambda line, i: F.when((F.length(line) >= LONG_CHARACTERS) | (F.size(F.split(line, r"\s+")) >= LONG_WORDS), i + 2))
+    return F.filter(places, lambda i: i.isNotNull())
+
+
 def repeated_lines(documents: DataFrame, window: int = 2) -> DataFrame:
     """Lines to delete: ``doc``, ``text_code``, ``lines`` (positions among non-blank lines, from 1)."""
-    hashed = _keyed(documents).select("doc", "text_code", _line_hashes(F.col("text")).alias("h")).distinct()
+    hashed = _keyed(documents).select("doc", "text_code", _lines(F.col("text")).alias("lines")).select("doc", "text_code", _line_hashes(F.col("lines")).alias("h"), _long_lines(F.col("lines")).alias("long")).distinct()
     starts = F.sequence(F.lit(1), F.greatest(F.size("h") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice("h", i, F.lit(window)).alias("run")))
+    runs = F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice("h", i, F.lit(window)).alias("run")))
+    windows = F.concat(runs, F.transform("long", lambda i: F.struct(i.alias("start"), F.slice("h", i, F.lit(1)).alias("run"))))
     prints = hashed.where(F.size("h") > 2).select("doc", "text_code", F.explode(windows).alias("w")).select("doc", "text_code", "w.start", "w.run", F.array_min("w.run").alias("fingerprint"))
     place = F.struct("doc", "text_code", "start")
     shared = prints.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("fingerprint")
     met = prints.join(shared, "fingerprint")
     earliest = met.groupBy("fingerprint", "run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = met.join(earliest, ["fingerprint", "run"]).where(place > F.col("first"))
-    covered = F.sequence(F.col("start") - 1, F.col("start") + window - 2)
+    covered = F.sequence(F.col("start") - 1, F.col("start") + F.size("run") - 2)
     return later.groupBy("doc", "text_code").agg(F.array_distinct(F.flatten(F.collect_list(covered))).alias("lines"))
 
 
@@ -45,7 +60,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 2) -> DataFrame:
     """The columns of ``documents`` with the shortened ``text``, and ``n_lines`` and ``n_removed``.
 
     A line goes when it lies in a run of ``window`` lines that starts at an earlier place too: in a
-    smaller ``doc_id``, or further up in the same document. All runs are judged on the texts as they
+    smaller ``doc_id``, or further up in the same document. A line of ``LONG_WORDS`` words or
+    ``LONG_CHARACTERS`` characters goes whenever an earlier place holds it. All runs are judged on the texts as they
     came in. Lines are compared without the spaces around them; blank ones are no lines, and go only
     where others do. Null texts count as empty; rows without an id come last; equal rows share their verdict.
     """
