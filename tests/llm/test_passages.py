@@ -35,6 +35,28 @@ def test_recall_of_edited_passages():
         assert found <= {(i, i) for i in range(150)} and len(found) >= recall * 150, (share, len(found))
 
 
+def test_recall_of_short_edited_items():
+    rng = random.Random(3)
+    for low, high in ((8, 9), (10, 14), (15, 20)):
+        items = [words(rng, rng.randint(low, high)) for _ in range(300)]
+        texts = []
+        for item in items:
+            held = list(item)
+            for _ in range(int(0.2 * len(item))):
+                at = rng.randrange(len(held))
+                rng.choice([lambda: held.__setitem__(at, "new"), lambda: held.pop(at), lambda: held.insert(at, "new")])()
+            texts.append(" ".join(words(rng, rng.randint(0, 50)) + held + words(rng, 20)))
+        found = {(i, item) for i, item, *_ in Items(list(range(300)), [" ".join(x) for x in items], 0.2, 8).find(texts)}
+        assert len(found & {(i, i) for i in range(300)}) >= 0.98 * 300, (low, len(found))
+
+
+def test_short_and_repetitive_items():
+    index = Items([1, 2, 3, 4, 5], ["Short item, here", "no " * 9, "", "here", "short item here"], 0.2, 8)
+    texts = ["a short item; here! short item here", "short item not here", "no " * 8, "yes " + "no " * 12, "short item", "here"]
+    got = sorted((text, item, edits, start) for text, item, edits, _, start in index.find(texts))
+    assert got == [(0, 1, 0, 1), (0, 4, 0, 3), (0, 5, 0, 1), (1, 4, 0, 3), (2, 2, 1, 0), (3, 2, 0, 1), (5, 4, 0, 0)]
+
+
 def test_passages_in_documents(spark):
     rng = random.Random(1)
     items = [(i, " ".join(words(rng, 30)).capitalize() + ".") for i in range(5)] + [(7, None), (8, "too short"), (9, "")]
