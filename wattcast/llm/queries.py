@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import class_lm, decontaminate, line_dedup, mixing, near_dedup, quality, substring_dedup
+from wattcast.llm import class_lm, decontaminate, line_dedup, mixing, near_dedup, packing, quality, substring_dedup
 from wattcast.llm import toxicity as toxicity_grammar
 
 
@@ -54,3 +56,12 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is, learned from four fifths of the labelled ones."""
     scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document, cut into pieces, in training sequences of 1024 tokens.
+
+    ``tokenizer`` is a JSON file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, folder, "documents"), path, size=1024, end_id=2)
