@@ -9,10 +9,9 @@ so that pieces are placed by a join with their number.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,14 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattcast.llm.shared import stored
-from wattcast.llm.wordcodes import slices
 
 #: Pieces that are numbered together; a length with more of them is spread over several groups.
 GROUP_PIECES = 5_000
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
-#: A single space between two visible characters: no token of a byte-level vocabulary spans it.
-WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
+#: How byte-level vocabularies split a text into words before merging.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
@@ -144,25 +140,35 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, list[tuple[int,
     return slots
 
 
+def _bytes_of_letters() -> dict[str, int]:
+    """Byte-level vocabularies write visible Latin-1 bytes as themselves and the others, in order, as the letters from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+
+
 @lru_cache(maxsize=1)
-def _encoder(path: str):
-    """Texts to little-endian 32-bit ids. With a byte-level vocabulary each distinct word is encoded once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+def _encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Ids of a text as the ``tokenizers`` library gives them for the JSON file.
+
+    Byte-level vocabularies run on ``tiktoken``, which gives the same ids in a fraction of the time.
+    """
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    model, before = saved["model"], saved["pre_tokenizer"] or {}
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+    byte_level = before.get("type") == "ByteLevel" and not before["add_prefix_space"] and before.get("use_regex", True) and not saved["normalizer"]
+    if byte_level and [model["vocab"][m] for m in merged] == [*range(256, 256 + len(merged))]:
+        import tiktoken
+
+        special = {t["content"]: t["id"] for t in saved["added_tokens"]}
+        byte = _bytes_of_letters()
+        ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        encoding = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_file(path)
-    by_words = isinstance(tokenizer.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel) and not tokenizer.pre_tokenizer.add_prefix_space and tokenizer.normalizer is None
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        words = [WORD_EDGE.split(t) if by_words else [t] for t in texts]
-        if len(known) > KNOWN_WORDS or not by_words:
-            known.clear()
-        new = list(set().union(*words) - known.keys())
-        known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-        return [b"".join(map(known.__getitem__, w)) for w in words]
-
-    return encode
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
@@ -176,13 +182,12 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoder(tokenizer)
         for batch in batches:
-            texts, rows = batch["text"].tolist(), []
-            for part in slices(texts):
-                for row, ids in zip(range(part.start, part.stop), encode(texts[part]), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    edges = [0, *range((total - 1) % size + 1, total + 1, size)]
-                    rows += [(row, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
+            rows = []
+            for row, text in enumerate(batch["text"]):
+                ids = encode(text).astype("<u4").tobytes() + end
+                total = len(ids) // 4
+                edges = [0, *range((total - 1) % size + 1, total + 1, size)]
+                rows += [(row, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
             found = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids_crc32"])
             found.insert(0, "doc_id", batch["doc_id"].take(found["row"]).to_numpy())
             yield found.drop(columns="row")
