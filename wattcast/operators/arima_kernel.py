@@ -3,7 +3,7 @@
 This module is the Python step of the per-series forecast. Spark groups each
 series into two arrays (years and values); ``fit_arrow_batches`` is handed to
 ``DataFrame.mapInArrow`` and returns one parameter and state row per series.
-It imports only NumPy and PyArrow, so it is shipped to Python workers by value.
+It is shipped to Python workers by value, together with ``likelihood_search``.
 
 Model: the differences w of the series follow
 ``w[t] = phi*w[t-1] + e[t] + theta*e[t-1]`` with |phi|, |theta| < 1 and no
@@ -19,12 +19,8 @@ recursion (Brockwell and Davis, 1991); one with missing values uses a Kalman
 filter on (level, difference, theta*e) that skips updates at missing rows
 (Jones, 1980). Both give the same J where both apply.
 
-Search: J is evaluated on a coarse grid of phi, theta in {-0.995, -0.95, ...,
-0.95, 0.995}; from its best local minima a descent on the lattice of step
-0.005 (capped at +-0.995) moves a window to its best point until the window's
-centre is best, first with stride 0.02 and then 0.005. The result is
-approximate maximum likelihood: a lattice point whose objective is at or near
-the least over the 0.005 grid.
+The parameters come from ``likelihood_search``: approximate maximum likelihood,
+a point whose objective is at or near the least over the grid of step 0.005.
 """
 
 from __future__ import annotations
@@ -33,11 +29,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LATTICE = 200  # lattice positions per unit: step 0.005
-EDGE = 199  # +-0.995
-COARSE_UNITS = np.concatenate([[-EDGE], np.arange(-190, 191, 10), [EDGE]])
-REFINE_STRIDES = (4, 1)
-WINDOW_RADIUS = 5
+from wattcast.operators import likelihood_search
+
 CHUNK = 256
 MIN_VALUES = 3
 
@@ -196,82 +189,6 @@ def kalman(Y: np.ndarray, observed: np.ndarray, phi: np.ndarray, theta: np.ndarr
     return J, S, k, state
 
 
-# ---------------------------------------------------------------------------
-# Search over the lattice
-# ---------------------------------------------------------------------------
-
-def _local_minima(J: np.ndarray, side: int) -> np.ndarray:
-    """Mask of grid points no worse than any of their eight neighbours."""
-    n = J.shape[0]
-    G = J.reshape(n, side, side)
-    P = np.pad(G, ((0, 0), (1, 1), (1, 1)), constant_values=np.inf)
-    mask = np.ones_like(G, dtype=bool)
-    for di in (-1, 0, 1):
-        for dj in (-1, 0, 1):
-            if di == 0 and dj == 0:
-                continue
-            mask &= G <= P[:, 1 + di : 1 + di + side, 1 + dj : 1 + dj + side]
-    return mask.reshape(n, side * side)
-
-
-def search(objective, n: int):
-    """Minimise J for n series; returns the best lattice positions and J.
-
-    objective(rows, phi, theta) evaluates the series ``rows`` at (len(rows), c)
-    candidate arrays, or at a (1, c) row of candidates shared by all series.
-    Every coarse local minimum starts a descent, which goes on until no series
-    moves: J falls with each move on a finite lattice, so it ends.
-    """
-    side = len(COARSE_UNITS)
-    pu, tu = np.meshgrid(COARSE_UNITS, COARSE_UNITS, indexing="ij")
-    pu = pu.ravel()
-    tu = tu.ravel()
-    all_rows = np.arange(n)
-    J = objective(all_rows, (pu / LATTICE)[None, :], (tu / LATTICE)[None, :])
-    ranked = np.where(_local_minima(J, side), J, np.inf)
-    order = np.argsort(ranked, axis=1, kind="stable")[:, : int(np.isfinite(ranked).sum(axis=1).max(initial=1))]
-    best_j = np.full(n, np.inf)
-    best_p = pu[order[:, 0]].copy()
-    best_t = tu[order[:, 0]].copy()
-    offsets = np.arange(-WINDOW_RADIUS, WINDOW_RADIUS + 1)
-    for c in range(order.shape[1]):
-        idx = order[:, c]
-        start_j = ranked[all_rows, idx]
-        take = np.isfinite(start_j)
-        if c == 0:
-            take = np.ones(n, dtype=bool)
-        rows = np.flatnonzero(take)
-        if rows.size == 0:
-            break
-        cp = pu[idx[rows]].copy()
-        ct = tu[idx[rows]].copy()
-        cj = J[rows, idx[rows]].copy()
-        for stride in REFINE_STRIDES:
-            op, ot = np.meshgrid(offsets * stride, offsets * stride, indexing="ij")
-            op = op.ravel()[None, :]
-            ot = ot.ravel()[None, :]
-            active = np.arange(rows.size)
-            while active.size:
-                gp = np.clip(cp[active, None] + op, -EDGE, EDGE)
-                gt = np.clip(ct[active, None] + ot, -EDGE, EDGE)
-                gj = objective(rows[active], gp / LATTICE, gt / LATTICE)
-                k = np.argmin(gj, axis=1)
-                sel = np.arange(active.size)
-                nj = gj[sel, k]
-                move = nj < cj[active]
-                moved = active[move]
-                cp[moved] = gp[sel, k][move]
-                ct[moved] = gt[sel, k][move]
-                cj[moved] = nj[move]
-                active = moved
-        better = cj < best_j[rows]
-        upd = rows[better]
-        best_j[upd] = cj[better]
-        best_p[upd] = cp[better]
-        best_t[upd] = ct[better]
-    return best_p, best_t, best_j
-
-
 # ---------------------------------------------------------------------------
 # Per-batch entry point
 # ---------------------------------------------------------------------------
@@ -280,6 +197,23 @@ def _gather(flat: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return flat[starts[:, None] + np.arange(length)[None, :]]
 
 
+def _searched(values_flat, starts, lengths, first_obs, rows):
+    """phi and theta of the series ``rows``; the others keep NaN. Long series are searched apart from short ones, which saves padding."""
+    phi, theta = np.full(len(starts), np.nan), np.full(len(starts), np.nan)
+    rows = rows[np.argsort(lengths[rows], kind="stable")]
+    while rows.size:
+        some, rows = np.split(rows, [max(1, int(np.searchsorted(lengths[rows], 2 * lengths[rows[0]], side="right")))])
+        wide = int(lengths[some].max())
+        values = np.full((some.size, wide), np.nan)
+        spans = np.empty(some.size, dtype=np.int64)
+        for i, series in enumerate(some):
+            known = values_flat[starts[series] + first_obs[series] : starts[series] + lengths[series]]
+            spans[i] = np.flatnonzero(~np.isnan(known))[-1] + 1
+            values[i, : spans[i]] = known[: spans[i]]
+        phi[some], theta[some] = likelihood_search.search(values, spans)
+    return phi, theta
+
+
 def fit_series(years_flat, values_flat, offsets, fixed=None):
     """Fit every series of one batch.
 
@@ -336,6 +270,11 @@ def fit_series(years_flat, values_flat, offsets, fixed=None):
         has_gap[i] = not obs.all()
         first_obs[i] = int(np.argmax(obs))
 
+    if fixed is None:
+        phi, theta = _searched(values_flat, starts, lengths, first_obs, np.flatnonzero(valid_fit))
+    else:
+        phi, theta = (np.full(n, float(x)) for x in fixed)
+
     def assign(idx, bp, bt, J, S, k, state):
         out["phi"][idx] = bp
         out["theta"][idx] = bt
@@ -352,16 +291,7 @@ def fit_series(years_flat, values_flat, offsets, fixed=None):
             idx = group[c0 : c0 + CHUNK]
             Y = _gather(values_flat, starts[idx], int(L))
             W = np.diff(Y, axis=1)
-
-            def objective(rows, p, t, W=W):
-                return innovations(W[rows], p, t)[0]
-
-            if fixed is None:
-                pu, tu, _ = search(objective, idx.size)
-                bp, bt = pu / LATTICE, tu / LATTICE
-            else:
-                bp = np.full(idx.size, float(fixed[0]))
-                bt = np.full(idx.size, float(fixed[1]))
+            bp, bt = phi[idx], theta[idx]
             J, S, a, r = innovations(W, bp[:, None], bt[:, None])
             state = {
                 "level": Y[:, -1],
@@ -382,16 +312,7 @@ def fit_series(years_flat, values_flat, offsets, fixed=None):
             Y = _gather(values_flat, starts[idx] + first_obs[idx], int(T))
             observed = ~np.isnan(Y)
             Y = np.where(observed, Y, 0.0)
-
-            def objective(rows, p, t, Y=Y, observed=observed):
-                return kalman(Y[rows], observed[rows], p, t)[0]
-
-            if fixed is None:
-                pu, tu, _ = search(objective, idx.size)
-                bp, bt = pu / LATTICE, tu / LATTICE
-            else:
-                bp = np.full(idx.size, float(fixed[0]))
-                bt = np.full(idx.size, float(fixed[1]))
+            bp, bt = phi[idx], theta[idx]
             J, S, k, state = kalman(Y, observed, bp[:, None], bt[:, None])
             assign(idx, bp, bt, J[:, 0], S[:, 0], k[:, 0], {key: v[:, 0] for key, v in state.items()})
     return out

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from wattcast.columns import ENERGY_TYPE, ENTITY, YEAR, Z95
 from wattcast.functions.forecast_expr import expand_forecasts
-from wattcast.operators import arima_kernel
+from wattcast.operators import arima_kernel, likelihood_search
 from wattcast.operators.reshape import SERIES_KEYS
 from wattcast.session import fit_partitions
 
 # Python workers receive the kernel by value, so they need not import this package.
 cloudpickle.register_pickle_by_value(arima_kernel)
+cloudpickle.register_pickle_by_value(likelihood_search)
 
 FORECAST_COLUMNS = [ENTITY, ENERGY_TYPE, YEAR, "Forecast", "Lower_CI", "Upper_CI"]
 
