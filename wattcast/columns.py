@@ -47,6 +47,7 @@ LOADED_AT = "loaded_at"
 PRODUCTION = "renewable_production"
 GENERATION_TABLE = "electricity_generation"
 POPULATION = "urban_rural_population"
+DRIVERS = "external_drivers"
 EXTRACT_MEASURES = {
     PRODUCTION: [
         "electricity_from_wind_twh",
@@ -56,7 +57,9 @@ EXTRACT_MEASURES = {
     ],
     GENERATION_TABLE: ["electricity_generation_twh"],
     POPULATION: ["urban_population", "rural_population"],
+    DRIVERS: ["mean_temperature_c", "gdp_per_capita_usd", "electricity_price_usd_mwh"],
 }
+# The extracts that the panel is built from.
 EXTRACT_TABLES = [PRODUCTION, GENERATION_TABLE, POPULATION]
 
 # Short source names used by the analytics, mapped to production columns.

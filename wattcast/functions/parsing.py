@@ -52,8 +52,3 @@ def parse_finite(c) -> Column:
 def unparsed(c) -> Column:
     """True where non-NULL text does not parse as a measure."""
     return _col(c).isNotNull() & parse_measure(c).isNull()
-
-
-def year_unparsed(c) -> Column:
-    """True where non-NULL text does not parse as a year."""
-    return _col(c).isNotNull() & parse_year(c).isNull()

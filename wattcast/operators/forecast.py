@@ -25,8 +25,8 @@ cloudpickle.register_pickle_by_value(likelihood_search)
 FORECAST_COLUMNS = [ENTITY, ENERGY_TYPE, YEAR, "Forecast", "Lower_CI", "Upper_CI"]
 
 
-def fit_arima(series: DataFrame, fixed: tuple[float, float] | None = None, partitions: int | None = None) -> DataFrame:
-    """One fit row per series of (Entity, EnergyType, years, values).
+def fit_arima(series: DataFrame, fixed: tuple[float, float] | None = None, partitions: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One fit row per series of (Entity, EnergyType, years, values), with the columns ``carry`` passed through.
 
     status is 'ok', 'constant' (all observed values equal), 'too_few_values'
     (below three observed values), 'duplicate_year' or 'non_finite_value'.
@@ -35,11 +35,16 @@ def fit_arima(series: DataFrame, fixed: tuple[float, float] | None = None, parti
     n = partitions or fit_partitions(series.sparkSession)
     kernel = arima_kernel.fit_arrow_batches
 
-    def fit(batches, fixed=fixed):
-        return kernel(batches, fixed)
+    def fit(batches, fixed=fixed, carry=carry):
+        for batch in batches:
+            for fitted in kernel([batch], fixed):
+                for name in carry:
+                    fitted = fitted.append_column(name, batch.column(name))
+                yield fitted
 
-    return series.select(*SERIES_KEYS, "years", "values").repartition(n, *SERIES_KEYS).mapInArrow(
-        fit, arima_kernel.OUTPUT_DDL
+    passed = [f"`{name}` {series.schema[name].dataType.simpleString()}" for name in carry]
+    return series.select(*SERIES_KEYS, "years", "values", *carry).repartition(n, *SERIES_KEYS).mapInArrow(
+        fit, ", ".join([arima_kernel.OUTPUT_DDL, *passed])
     )
 
 
@@ -71,8 +76,3 @@ def forecast_from_fits(fits: DataFrame, horizon: int = 5, z: float = Z95) -> Dat
     """Forecast rows for every fitted series: Year = last row's Year + 1..horizon."""
     usable = fits.where(F.col("status").isin("ok", "constant"))
     return expand_forecasts(usable, horizon, z).select(*FORECAST_COLUMNS)
-
-
-def forecast_series(series: DataFrame, horizon: int = 5, fixed=None, partitions: int | None = None) -> DataFrame:
-    """Fit and forecast in one call."""
-    return forecast_from_fits(fit_arima(series, fixed, partitions), horizon)

@@ -54,7 +54,7 @@ def columns(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None =
     return np.concatenate(parts, axis=1), count
 
 
-def profiled(products: list[list[np.ndarray]], n_missing: int, log_r: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def profiled(products: list[list[np.ndarray]], log_r: np.ndarray, n_missing: int, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Objective J and sum of squares S, with missing values and drivers at their best. ``products`` is used up."""
     size = len(products)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -79,8 +79,8 @@ def _pairs(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i, size)]
 
 
-def evaluate(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """J and S of each series (rows) at its own candidates (columns), by the innovations recursion over all columns at once."""
+def weighted_products(data: np.ndarray, lengths: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[list[list[np.ndarray]], np.ndarray]:
+    """Products between the columns of each series (rows) at its own candidates (columns), and the sum of ln r, by one innovations recursion over all columns."""
     n, size, steps = data.shape
     squares = theta * theta
     r = (1.0 + 2.0 * phi * theta + squares) / (1.0 - phi * phi)
@@ -106,7 +106,22 @@ def evaluate(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarra
             log_r += np.log(factor)
             factor = 1.0
         r = 1.0 + squares - squares * inverse
-    return profiled(products, n_missing, log_r, k[:, None])
+    return products, log_r
+
+
+def evaluate(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """J and S of each series at its own candidates."""
+    return profiled(*weighted_products(data, lengths, phi, theta), n_missing, k[:, None])
+
+
+def effects(data: np.ndarray, n_missing: int, lengths: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Best coefficients of each series' drivers at its parameters ``phi`` and ``theta``."""
+    products, _ = weighted_products(data, lengths, phi[:, None], theta[:, None])
+    size = len(products)
+    full = np.array([[products[min(i, j)][max(i, j)][:, 0] for j in range(size)] for i in range(size)]).transpose(2, 0, 1)
+    unused = np.einsum("nii->ni", full) == 0
+    full[:, np.arange(size), np.arange(size)] += unused
+    return np.linalg.solve(full[:, 1:, 1:], full[:, 1:, :1])[:, n_missing:, 0]
 
 
 @lru_cache(maxsize=64)
@@ -147,7 +162,7 @@ def _coarse(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray
         products = [[None] * size for _ in range(size)]
         for a, b in _pairs(size):
             products[a][b] = ((own[:, a, i] * own[:, b, j] + own[:, a, j] * own[:, b, i]) * once) @ forms
-        out[rows] = profiled(products, n_missing, log_r[None, :], k[rows][:, None])[0]
+        out[rows] = profiled(products, log_r[None, :], n_missing, k[rows][:, None])[0]
     return out
 
 

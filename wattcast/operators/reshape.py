@@ -74,12 +74,3 @@ def panel_series(panel: DataFrame, min_rows: int = 5, measures: list[str] = ENER
     return rows.select(
         ENTITY, F.transform("rows", lambda r: r[YEAR]).alias("years"), F.inline(per_measure)
     ).select(ENTITY, ENERGY_TYPE, "years", "values")
-
-
-def arrays_from_points(series: DataFrame) -> DataFrame:
-    """Split a points array<struct<Year, Value>> into years and values arrays."""
-    return series.select(
-        *SERIES_KEYS,
-        F.transform("points", lambda p: p[YEAR]).alias("years"),
-        F.transform("points", lambda p: p[VALUE]).alias("values"),
-    )

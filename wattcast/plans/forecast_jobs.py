@@ -186,41 +186,41 @@ def publish_forecasts_serving(spark: SparkSession, tables_dir, target: str = "se
     return publish_forecasts(forecasts(spark, tables_dir), target)
 
 
+def split_for_backtest(series: DataFrame, holdout: int = 5, min_rows: int = 10) -> DataFrame:
+    """Series of at least ``min_rows`` rows without their last ``holdout`` ones, which become ``held_years`` and ``held_values``."""
+    n = F.size("years")
+    return series.where(n >= min_rows).withColumns({
+        "held_years": F.slice("years", n - holdout + 1, F.lit(holdout)),
+        "held_values": F.slice("values", n - holdout + 1, F.lit(holdout)),
+        "years": F.slice("years", F.lit(1), n - holdout),
+        "values": F.slice("values", F.lit(1), n - holdout),
+    })
+
+
 def forecast_backtest(spark: SparkSession, tables_dir, holdout: int = 5, min_rows: int = 10) -> DataFrame:
     """Refit each series of at least ``min_rows`` rows without its last ``holdout``
     rows and compare step h's forecast with the h-th held-out row."""
-    arrays = eligible_arrays(spark, tables_dir).where(F.size("years") >= min_rows)
-    n = F.size("years")
-    kept = arrays.select(
-        *KEYS,
-        F.slice("years", F.lit(1), n - holdout).alias("years"),
-        F.slice("values", F.lit(1), n - holdout).alias("values"),
+    return backtest(eligible_arrays(spark, tables_dir), holdout, min_rows)
+
+
+def backtest(series: DataFrame, holdout: int = 5, min_rows: int = 10) -> DataFrame:
+    """As ``forecast_backtest``, for given series arrays."""
+    held = ("held_years", "held_values")
+    fits = forecast.fit_arima(split_for_backtest(series, holdout, min_rows), carry=held).where(F.col("status").isin("ok", "constant"))
+    step = F.col("h") - 1
+    ahead = expand_forecasts(fits, holdout, keys=(*KEYS, *held)).select(
+        *KEYS, "h", F.get("held_years", step).alias(YEAR), F.get("held_values", step).alias("actual"), "Forecast", "Lower_CI", "Upper_CI"
     )
-    held = arrays.select(
+    return ahead.where(F.col("actual").isNotNull()).select(
         *KEYS,
-        F.posexplode(
-            F.arrays_zip(
-                F.slice("years", n - holdout + 1, F.lit(holdout)).alias("Year"),
-                F.slice("values", n - holdout + 1, F.lit(holdout)).alias("actual"),
-            )
-        ).alias("pos", "p"),
-    ).select(*KEYS, (F.col("pos") + 1).alias("h"), F.col("p.Year").alias("Year"), F.col("p.actual").alias("actual"))
-    fits = forecast.fit_arima(kept).where(F.col("status").isin("ok", "constant"))
-    ahead = expand_forecasts(fits, holdout).select(*KEYS, "h", "Forecast", "Lower_CI", "Upper_CI")
-    return (
-        held.where(F.col("actual").isNotNull())
-        .join(ahead, [*KEYS, "h"], "inner")
-        .select(
-            *KEYS,
-            F.col("h").cast("int").alias("h"),
-            YEAR,
-            "actual",
-            "Forecast",
-            "Lower_CI",
-            "Upper_CI",
-            F.abs(F.col("Forecast") - F.col("actual")).alias("abs_error"),
-            ((F.col("Lower_CI") <= F.col("actual")) & (F.col("actual") <= F.col("Upper_CI"))).alias("covered"),
-        )
+        "h",
+        YEAR,
+        "actual",
+        "Forecast",
+        "Lower_CI",
+        "Upper_CI",
+        F.abs(F.col("Forecast") - F.col("actual")).alias("abs_error"),
+        ((F.col("Lower_CI") <= F.col("actual")) & (F.col("actual") <= F.col("Upper_CI"))).alias("covered"),
     )
 
 
@@ -246,7 +246,6 @@ def regional_forecast_totals(spark: SparkSession, tables_dir) -> DataFrame:
     )
 
 
-
 def forecast_accuracy_by_region(spark: SparkSession, tables_dir, holdout: int = 5) -> DataFrame:
     """Where forecasts can be trusted: held-out errors and interval coverage by world region and measure.
 
@@ -255,9 +254,10 @@ def forecast_accuracy_by_region(spark: SparkSession, tables_dir, holdout: int =
     """
     tables = folder(tables_dir)
     regions = analytics.entity_regions(tables.current(spark, "renewable_production"), tables.countries(spark))
+    series = eligible_arrays(spark, tables).join(regions, ENTITY, "left_semi")
     known = F.filter(F.slice("values", F.lit(1), F.size("values") - holdout), lambda v: v.isNotNull())
-    last = eligible_arrays(spark, tables).where(F.size("values") > holdout).select(*KEYS, F.try_element_at(known, F.lit(-1)).alias("last"))
-    rows = forecast_backtest(spark, tables, holdout=holdout).join(regions, ENTITY).join(last, KEYS)
+    last = series.where(F.size("values") > holdout).select(*KEYS, F.try_element_at(known, F.lit(-1)).alias("last"))
+    rows = backtest(series, holdout).join(regions, ENTITY).join(last, KEYS)
     return rows.groupBy("region", ENERGY_TYPE).agg(
         F.count_distinct(ENTITY).alias("n_areas"),
         F.count("*").alias("n"),

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattcast.session import warehouse_dir
+from wattcast.session import run_folder, warehouse_dir
 
 
 def _split(name: str) -> tuple[str | None, str]:
@@ -76,9 +76,11 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.table(name)
 
 
-def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """namespace, tableName, isTemporary of the current or a named database."""
-    return spark.sql(f"SHOW TABLES IN `{database}`" if database else "SHOW TABLES")
+def keep_rows(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written to a fresh folder of the shared checkpoint storage and read back, for results that are used several times."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def check_columns(df: DataFrame, expected: StructType) -> None:
