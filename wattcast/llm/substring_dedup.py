@@ -25,7 +25,11 @@ from wattcast.llm.shared import text_megabytes
 from wattcast.llm.wordcodes import U64, Words, chained, encode, encode_bytes, inside, pack, slices, spans, unpack
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-RUN = 3
+RUN = 2
+#: Characters whose windows a task settles among themselves before it sends them; more of them find more repeats and compress better.
+SLICE = 2_000_000
+#: Compression of what is sent: its time is small beside that of writing more.
+LEVEL = 6
 BUCKET_MB = 4.0
 LAST_ID = (1 << 63) - 1
 COVERED = "doc long, text_code int, start int, words int"
@@ -94,7 +98,7 @@ def _stretches(words: Words, doc: np.ndarray, text_code: np.ndarray, window: int
         own = owner[h]
         repeats = local if i == 0 else ()
         held, place = np.unique(own, return_inverse=True)
-        yield int(bucket[a]), pack(np.frombuffer(text, np.uint8), (stop - begin).astype(np.int32), doc[held], text_code[held].astype(np.int32), place.astype(np.int32), (at[h] - words.first[own]).astype(np.int32), *repeats)
+        yield int(bucket[a]), pack(np.frombuffer(text, np.uint8), (stop - begin).astype(np.int32), doc[held], text_code[held].astype(np.int32), place.astype(np.int32), (at[h] - words.first[own]).astype(np.int32), *repeats, level=LEVEL)
     if len(cuts) < 2 and len(start):
         yield 0, pack(*([np.zeros(0, np.int64)] * 6), *local)
 
@@ -124,7 +128,7 @@ def repeated_stretches(documents: DataFrame, window: int = 13, buckets: int | No
         for batch in batches:
             texts = batch["text"].tolist()
             doc, code = batch["doc"].to_numpy(np.int64), batch["text_code"].to_numpy(np.int64)
-            for part in slices(texts):
+            for part in slices(texts, SLICE):
                 rows = list(_stretches(encode(texts[part]), doc[part], code[part], window, buckets))
                 yield pd.DataFrame(rows, columns=["bucket", "packed"])
 

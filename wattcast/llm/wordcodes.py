@@ -118,10 +118,10 @@ def inside(first: np.ndarray, length: int) -> np.ndarray:
     return np.arange(max(0, total - length + 1)) + length <= last[: max(0, total - length + 1)]
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed string."""
+def pack(*arrays: np.ndarray, level: int = 1) -> bytes:
+    """Arrays as one compressed string; higher levels (up to 19) take longer and give shorter ones."""
     raw = pickle.dumps(arrays, protocol=5)
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(raw, asbytes=True)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, ...]:
