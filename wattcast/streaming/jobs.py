@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattcast.columns import (
     ENERGY_TYPE,
@@ -49,15 +50,20 @@ ALL_MEASURES = [m for t in EXTRACT_TABLES for m in EXTRACT_MEASURES[t]]
 
 def file_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet", file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append-only files in ``source`` as a stream; ``file_glob`` picks file names."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Append-only files in ``source`` as a stream; ``file_glob`` picks file names.
+
+    CSV columns are found by the names in the header of the files that are there at the start; a file whose header differs stops the stream.
+    """
+    options = {"pathGlobFilter": file_glob} if file_glob else {}
+    stored = schema
     if fmt == "csv":
-        reader = reader.option("header", True)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        options |= {"header": True, "enforceSchema": False}
+        names = spark.read.options(**options).csv(source).columns
+        stored = StructType([schema[n] if n in schema.names else StructField(n, StringType()) for n in names])
+    reader = spark.readStream.schema(stored).format(fmt).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return reader.load(source).select(*schema.names)
 
 
 def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str, name: str | None = None) -> None:
