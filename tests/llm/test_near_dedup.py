@@ -57,6 +57,29 @@ def test_groups_match_all_pairs(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted({c for _, c in expected}, key=repr)
 
 
+def test_texts_at_the_edge_of_a_large_group(spark):
+    """Many edits from few words: most texts lie near the threshold, and edits coincide."""
+    rng, rows = random.Random(9), []
+    base = [f"{rng.choice('abcdefghij')}{i}" for i in range(220)]
+    for version in range(3):
+        for n in range(70):
+            copy = list(base)
+            for i in range(version * 8):
+                copy[i * 9] = f"v{version}"
+            for _ in range(rng.choice([0, 1, 3, 5, 6])):
+                copy[rng.randrange(len(copy))] = rng.choice(["red", "blue"])
+            rows.append((len(rows), " ".join(copy[: len(copy) - rng.choice([0, 0, 25, 45])])))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id")
+    assert sorted(map(tuple, got.collect())) == sorted(groups_by_hand(rows))
+
+
+def test_texts_that_share_an_id_all_stay(spark):
+    a, b = ("one text about %s " % " ".join(f"{w}{i}" for i in range(40)) for w in "xy")
+    rows = [(5, a), (5, b), (9, b), (None, a), (None, "nameless"), (None, "nameless")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS _text_code", "2 AS chosen"))
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=repr) == sorted([(5, a), (5, b), (None, "nameless")], key=repr)
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_classes(documents).count() == keep_one_of_each(documents).count() == 0

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import components
@@ -141,17 +141,62 @@ def linked(rows: DataFrame, sets: Callable[[DataFrame], DataFrame], similarity:
 
     most_shared, least_shared = F.greatest("shared", "its_shared"), F.least("shared", "its_shared")
     may_be_alike = least_shared >= similarity * (most_shared + F.col("own") + F.col("its_own"))
-    for part in (F.pmod(F.xxhash64("code"), F.lit(FIRST_CENTRES)), F.col("code")):
-        rows = _apart(rows, found)
-        if rows.isEmpty():
-            return found
-        its = F.struct(F.col("code").alias("centre"), F.col("group").alias("its_group"), F.col("shared").alias("its_shared"), F.col("own").alias("its_own"))
-        next_up = rows.where("group <> main").groupBy("bucket", part).agg(F.max_by(its, F.struct("standing", "code")).alias("c")).select("bucket", "c.*")
-        links = _alike(rows.join(next_up, "bucket").where((F.col("group") != F.col("its_group")) & may_be_alike), shingles, similarity)
-        rows = rows.drop("group", "main").join(next_up.select("bucket", F.col("centre").alias("code")), ["bucket", "code"], "left_anti")
-        if not links.isEmpty():
-            found = components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
-    return found
+    rows = _apart(rows, found)
+    if rows.isEmpty():
+        return found
+    its = F.struct(F.col("code").alias("centre"), F.col("group").alias("its_group"), F.col("shared").alias("its_shared"), F.col("own").alias("its_own"))
+    next_up = rows.where("group <> main").groupBy("bucket", F.pmod(F.xxhash64("code"), F.lit(FIRST_CENTRES))).agg(F.max_by(its, F.struct("standing", "code")).alias("c")).select("bucket", "c.*")
+    found = _joined(found, _alike(rows.join(next_up, "bucket").where((F.col("group") != F.col("its_group")) & may_be_alike), shingles, similarity))
+    rows = _apart(rows.drop("group", "main").join(next_up.select("bucket", F.col("centre").alias("code")), ["bucket", "code"], "left_anti"), found)
+    return found if rows.isEmpty() else _joined(found, _alike(_possible_links(rows, shingles, similarity), shingles, similarity))
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after adding ``links``."""
+    return found if links.isEmpty() else components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
+
+
+def _possible_links(rows: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``code``, ``centre`` of different groups in a bucket that can be alike, at least one of them outside its largest group.
+
+    Each text is described beside one text of the largest group: how many shingles they share, and the further
+    ones it has. Two texts share at most the smaller of these numbers and their common further ones. So pairs
+    are judged by two numbers each, and by further shingles that meet in a join; no other pair can be alike.
+    """
+    model = rows.where("group = main").groupBy("main").agg(F.max_by("code", F.struct("standing", "code")).alias("model"))
+    texts = rows.groupBy("main", "code", "group").agg(F.max(F.col("group") != F.col("main")).alias("outside")).join(model, "main")
+    sets = texts.join(shingles.select("code", F.col("shingles").alias("left")), "code").join(shingles.select(F.col("code").alias("model"), F.col("shingles").alias("right")), "model")
+    kind = "main long, code long, group long, outside boolean, shared int, further int"
+    beside = stored(sets.select("main", "code", "group", "outside", "left", "right").mapInPandas(_beside, f"{kind}, shingles binary"), "beside")
+
+    def other(frame: DataFrame) -> DataFrame:
+        return frame.select(*[F.col(c).alias({"code": "centre"}.get(c, c if c in ("bucket", "main", "shingle") else f"its_{c}")) for c in frame.columns])
+
+    def alike(common: Column) -> Column:
+        union = F.greatest("shared", "its_shared") + F.col("further") + F.col("its_further") - common
+        return (F.col("group") != F.col("its_group")) & (F.least("shared", "its_shared") + common >= similarity * union)
+
+    described = rows.select("bucket", "main", "code").join(beside.drop("shingles"), ["main", "code"])
+    apart = described.where(F.col("outside") & (F.col("shared") >= similarity * (F.col("shared") + F.col("further"))))
+    near = apart.join(other(described), ["bucket", "main"]).where(alike(F.lit(0))).select("code", "centre")
+
+    each = beside.mapInPandas(_each_further, f"{kind}, shingle int")
+    met = each.where("outside").join(other(each), ["main", "shingle"]).where("group <> its_group")
+    both = ["code", "centre", "group", "its_group", "shared", "its_shared", "further", "its_further"]
+    return near.union(met.groupBy("main", *both).agg(F.count("*").alias("common")).where(alike(F.col("common"))).select("code", "centre"))
+
+
+def _beside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        further = [np.setdiff1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), assume_unique=True) for a, b in zip(batch["left"], batch["right"], strict=True)]
+        shared = [len(a) // 4 - len(f) for a, f in zip(batch["left"], further, strict=True)]
+        yield batch.drop(columns=["left", "right"]).assign(shared=shared, further=[len(f) for f in further], shingles=[f.tobytes() for f in further])
+
+
+def _each_further(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = batch.drop(columns="shingles")
+        yield rows.loc[rows.index.repeat(rows["further"])].assign(shingle=np.frombuffer(b"".join(batch["shingles"]), np.int32))
 
 
 def _apart(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -192,23 +237,25 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     Equal texts always share a group, all null and empty ones too. Rows without an id take part; a
     group of only such rows has a null ``class_id``.
     """
-    found = similar_texts(documents, similarity)
-    members = documents.select("doc_id", text_code().alias("text_code"))
-    grouped = members.join(found, members["text_code"] == found["node"], "left").select("doc_id", "text_code", F.coalesce("component", "text_code").alias("component"))
+    grouped = _grouped(documents, similarity)
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return grouped.join(least, "component").select("doc_id", "text_code", "class_id")
 
 
+def _grouped(documents: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id``, ``text_code`` and the ``component`` of each row."""
+    found = similar_texts(documents, similarity)
+    members = documents.select("doc_id", text_code().alias("text_code"))
+    return members.join(found, members["text_code"] == found["node"], "left").select("doc_id", "text_code", F.coalesce("component", "text_code").alias("component"))
+
+
 def keep_one_of_each(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group, with its columns as they were.
 
-    Repeated rows leave one; a group without any id keeps one row of each of its texts.
+    Rows without an id come last. Repeated rows leave one; texts that share an id but are not alike all stay.
     """
-    classes = near_duplicate_classes(documents, similarity)
-    chosen = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").agg(F.min("text_code").alias("chosen")).where("doc_id IS NOT NULL")
-    alone = classes.where("doc_id IS NULL AND class_id IS NULL").select(F.col("doc_id"), F.col("text_code").alias("chosen")).distinct()
-    keys = chosen.union(alone).select(F.col("doc_id").alias("chosen_id"), "chosen")
-    code = text_code()
-    coded = documents.withColumn("_text_code", code)
-    same = (coded["_text_code"] == keys["chosen"]) & coded["doc_id"].eqNullSafe(keys["chosen_id"])
-    return coded.join(keys, same, "left_semi").dropDuplicates(["doc_id", "_text_code"]).drop("_text_code")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_code")).alias("first")
+    keys = _grouped(documents, similarity).groupBy("component").agg(first).select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_code").alias("chosen"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text_code().alias("code"))
+    kept = rows.join(keys, (F.col("code") == F.col("chosen")) & F.col("own_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    return kept.dropDuplicates(["own_id", "code"]).select("row.*")
