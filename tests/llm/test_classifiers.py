@@ -1,19 +1,39 @@
 """Toxicity and quality scores: behaviour on small tables and accuracy on labelled texts held out."""
 
+import random
+import re
+
 import pytest
 
 from wattcast.llm import queries
 from wattcast.llm.quality import score_quality
-from wattcast.llm.toxicity import Grammar, composed, score_toxicity
+from wattcast.llm.toxicity import Grammar, score_toxicity
 
 
 def test_grammar_weighs_clauses():
     grammar = Grammar({"fool$": 1.0, "nitwi": 2.0})
-    score = {t: grammar.measures(t)[0] for t in ("a fool", "you fool", "not a fool", "he said fool", "nitwits!", "you. fool", "foolish", "", "I will hurt you", "I hurt. you")}
-    assert score["you fool"] > score["a fool"] == score["you. fool"] == 1 > score["not a fool"] > 0
-    assert score["nitwits!"] == 2 and score["foolish"] == score[""] == score["I hurt. you"] == 0 < score["I will hurt you"]
-    steps, weights = composed()
-    assert len(steps) == len(weights) == 8 and weights[0] == 1
+    texts = ("a fool", "you fool", "fool, you are", "you are not a fool", "he said you fool", "nitwits!", "you. fool", "foolish", "", "I will hurt you", "I hurt. you", "you should kill the lights", "je vais te tuer")
+    score = {t: grammar.measures(t)[0] for t in texts}
+    assert score["you fool"] == score["fool, you are"] > score["a fool"] == score["you. fool"] == 1
+    assert 0 < score["you are not a fool"] < score["he said you fool"] < score["you fool"] and score["nitwits!"] == 2
+    assert score["foolish"] == score[""] == score["I hurt. you"] == score["you should kill the lights"] == 0
+    assert score["I will hurt you"] == score["je vais te tuer"] > score["you fool"]
+
+
+def clause_by_hand(words):
+    """Weighs a clause by looking at all of its words at once."""
+    kinds = "".join({"you": "T", "te": "O", "not": "N", "said": "R", "kill": "V", "fool": "F"}.get(w, "-") for w in words)
+    met = [(m.start(), 1.0) for m in re.finditer("F", kinds)] + [(m.end() - 1, 3.0) for m in re.finditer("V[TO]|OV", kinds)]
+    said = sum(weight * (0.5 if "N" in kinds[:at] else 1) for at, weight in met)
+    return said * (1.5 if set(kinds) & {"T", "O"} else 1) * (0.6 if "R" in kinds else 1)
+
+
+def test_grammar_matches_plain_reading():
+    rng, grammar = random.Random(5), Grammar({"fool$": 1.0})
+    for _ in range(3000):
+        clauses = [[rng.choice(["you", "te", "not", "said", "kill", "fool", "lamp"]) for _ in range(rng.randint(0, 7))] for _ in range(rng.randint(1, 3))]
+        text = rng.choice([". ", "\n", "! "]).join(" ".join(c) for c in clauses)
+        assert grammar.measures(text)[0] == pytest.approx(sum(map(clause_by_hand, clauses))), text
 
 
 @pytest.mark.parametrize(("query", "label", "least"), [(queries.toxicity, "toxic", 0.97), (queries.text_quality, "quality", 0.97)])

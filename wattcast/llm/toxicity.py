@@ -1,10 +1,11 @@
 """Scores texts for toxicity with a weighted finite-state grammar over clauses.
 
-Small transducers read a clause word by word: one for who is addressed, one for negation, one for
-reported speech. Their composition is one table of states, whose weights scale the insults and threats
-met in that state: an insult at a person counts more, a denied or quoted one less. The insults are
-words and word beginnings learned from labelled texts; what a text's clauses add up to, and their share
-of its words, give the score.
+Small transducers read a clause word by word: who is addressed, what is denied, what is quoted, and who is
+threatened. Their composition is one table of states. An insult counts by its own weight and by the state it
+is met in: less after a negation. A threat is a verb with a person as its object, so "kill the lights" is none.
+When the clause ends, its last state weighs the whole of it: more if it addresses someone, before or after the
+insult, and less if it reports what others said. Insults are words and word beginnings learned from labelled
+texts; what a text's clauses add up to, and their share of its words, give the score.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 import itertools
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,35 +24,65 @@ from pyspark.sql import functions as F
 
 from wattcast.llm.shared import fold, labelled_sample
 
-OTHER, TARGET, NEGATION, REPORT, THREAT = range(5)
+OTHER, TARGET, OBJECT, NEGATION, REPORT, THREAT = LABEL_KINDS = range(6)
 LEXICON = {
-    TARGET: "you your yours he she they him her them tu te toi vous il elle ils du dich dir ihr euch sie usted ustedes ellos ellas",
+    TARGET: "you your yours he she they him her them tu vous il elle ils du ihr sie usted ustedes ellos ellas",
+    OBJECT: "te toi dich dir euch ihn",  # stand before their verb too: "je vais te frapper"
     NEGATION: "not no never without isn't aren't don't pas jamais sans nicht kein keine nie ohne nunca sin",
     REPORT: "said says wrote called quoted quote reported dit écrit cité sagte schrieb zitiert dijo escribió",
     THREAT: "kill hurt destroy hunt burn strangle tuer frapper töten schlagen matar golpear",
 }
 LABELS = {word: label for label, words in LEXICON.items() for word in words.split()}
-#: Each transducer: the label that switches it on, and the weight of an insult while it is on.
-TRANSDUCERS = ((TARGET, 1.5), (NEGATION, 0.5), (REPORT, 0.6))
-THREAT_WEIGHT = 3.0
+
+
+class Transducer(NamedTuple):
+    """States from 0. ``moves`` has each state's next one by label; a label it doesn't name leads to ``others``."""
+
+    moves: tuple[dict[int, int], ...]
+    others: tuple[int, ...]
+    #: What is added on arrival in each state.
+    output: tuple[float, ...]
+    #: Factor for what is said in each state.
+    within: tuple[float, ...]
+    #: Factor for a clause that ends in each state.
+    final: tuple[float, ...]
+
+
+def _switch(labels: tuple[int, ...], within: float = 1.0, final: float = 1.0) -> Transducer:
+    """Is on from the first of ``labels`` to the end of the clause."""
+    return Transducer(({label: 1 for label in labels}, {}), (0, 1), (0.0, 0.0), (1.0, within), (1.0, final))
+
+
+ADDRESSED = _switch((TARGET, OBJECT), final=1.5)
+DENIED = _switch((NEGATION,), within=0.5)
+REPORTED = _switch((REPORT,), final=0.6)
+_IDLE = {OBJECT: 1, THREAT: 2}
+#: Idle, after an object, after a verb, and where both have met.
+THREATENED = Transducer((_IDLE, {OBJECT: 1, THREAT: 3}, {TARGET: 3, OBJECT: 3, THREAT: 2}, _IDLE), (0, 0, 0, 0), (0.0, 0.0, 0.0, 3.0), (1.0,) * 4, (1.0,) * 4)
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
+TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 SHORTEST, LONGEST = 4, 8
-MAX_ARCS = 4000
-CAP = 6
 
 
-def composed(transducers: tuple[tuple[int, float], ...] = TRANSDUCERS) -> tuple[list[list[int]], list[float]]:
-    """The product of the transducers: next state by state and label, and each state's weight."""
-    states = list(itertools.product((0, 1), repeat=len(transducers)))
+class Composed(NamedTuple):
+    """The product of transducers: next state by state and label, and what each state adds and weighs."""
+
+    steps: list[list[int]]
+    output: list[float]
+    within: list[float]
+    final: list[float]
+
+
+def composed(*transducers: Transducer) -> Composed:
+    states = list(itertools.product(*[range(len(t.moves)) for t in transducers]))
     number = {state: i for i, state in enumerate(states)}
-    steps = [[number[tuple(on | (label == switch) for on, (switch, _) in zip(state, transducers, strict=True))] for label in range(5)] for state in states]
-    weights = [math.prod(w if on else 1.0 for on, (_, w) in zip(state, transducers, strict=True)) for state in states]
-    return steps, weights
+    steps = [[number[tuple(t.moves[at].get(label, t.others[at]) for at, t in zip(state, transducers, strict=True))] for label in LABEL_KINDS] for state in states]
+    parts = [[(t.output[at], t.within[at], t.final[at]) for at, t in zip(state, transducers, strict=True)] for state in states]
+    return Composed(steps, [sum(p[0] for p in part) for part in parts], [math.prod(p[1] for p in part) for part in parts], [math.prod(p[2] for p in part) for part in parts])
 
 
-STEPS, STATE_WEIGHTS = composed()
+CLAUSE = composed(ADDRESSED, DENIED, REPORTED, THREATENED)
 
 
 def arcs_of(word: str) -> list[str]:
@@ -74,44 +105,38 @@ class Grammar:
         text = text.lower()
         words = WORD.findall(text)
         heads = self.heads
-        if not any(w[:SHORTEST] in heads or w in LABELS and LABELS[w] == THREAT for w in words):
+        if not any(w[:SHORTEST] in heads or LABELS.get(w) == THREAT for w in words):
             return 0.0, 0.0
-        total, state, threats = 0.0, 0, 0
+        steps, output, within, final = CLAUSE
+        total, clause, state = 0.0, 0.0, 0
         for token in TOKEN.findall(text + "\n"):
-            if token in ".!?;:\n":
-                total += threats * THREAT_WEIGHT * STATE_WEIGHTS[state] if STATE_WEIGHTS[state] > 1 else 0.0
-                state = threats = 0
+            if token in ".!?;\n":
+                total += clause * final[state]
+                clause, state = 0.0, 0
                 continue
             if token[:SHORTEST] in heads:
-                total += self.weight(token) * STATE_WEIGHTS[state]
-            label = LABELS.get(token, OTHER)
-            threats += label == THREAT
-            state = STEPS[state][label]
+                clause += self.weight(token) * within[state]
+            state = steps[state][LABELS.get(token, OTHER)]
+            clause += output[state] * within[state]
         return total, total / len(words)
 
 
 def learn_insults(sample: DataFrame) -> Grammar:
-    """Words and beginnings that toxic texts use far more often than others, from ``text`` and ``label``."""
+    """Words and beginnings that far more of the toxic texts hold than of the others, from ``text`` and ``label``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: dict[str, list[int]] = {}
             for text, label in zip(batch["text"], batch["label"], strict=True):
-                own: Counter[str] = Counter()
-                for word, n in Counter(WORD.findall(text.lower())).items():
-                    for arc in arcs_of(word):
-                        own[arc] += n
-                for arc, n in own.items():
-                    row = seen.setdefault(arc, [0, 0, 0])
-                    row[label] += min(n, CAP)
-                    row[2] += label
-            yield pd.DataFrame([(a, *r) for a, r in seen.items()], columns=["arc", "clean", "toxic", "texts"])
+                for arc in {arc for word in set(WORD.findall(text.lower())) for arc in arcs_of(word)}:
+                    seen.setdefault(arc, [0, 0])[label] += 1
+            yield pd.DataFrame([(a, *r) for a, r in seen.items()], columns=["arc", "clean", "toxic"])
 
     totals = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0) + 1, totals.get(0, 0) + 1
-    counts = sample.select("text", "label").mapInPandas(count, "arc string, clean long, toxic long, texts long").groupBy("arc").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "texts")])
+    counts = sample.select("text", "label").mapInPandas(count, "arc string, clean long, toxic long").groupBy("arc").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic")])
     odds = F.log((F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean))
-    best = counts.where(F.col("texts") >= max(2, toxic / 100)).withColumn("odds", odds).where("odds >= 2").orderBy(F.desc("odds"), "arc").limit(MAX_ARCS).collect()
+    best = counts.where(F.col("toxic") >= max(2, toxic / 100)).withColumn("odds", odds).where("odds >= 2").collect()
     return Grammar({r.arc: r.odds / 3 for r in best})
 
 
