@@ -93,13 +93,14 @@ def assemble_panel(production: DataFrame, generation: DataFrame, population: Dat
     )
     g = generation.select(F.col("entity").alias(ENTITY), YEAR, F.col("electricity_generation_twh").alias(GENERATION))
     u = population.select(F.col("entity").alias(ENTITY), YEAR, "urban_population", "rural_population")
-    total = F.col(WIND) + F.col(HYDRO) + F.col(SOLAR) + F.col(OTHER)
+    return with_derived(p.join(g, [ENTITY, YEAR], "inner").join(u, [ENTITY, YEAR], "inner")).select(*PANEL_COLUMNS)
+
+
+def with_derived(measured: DataFrame) -> DataFrame:
+    """Adds the totals and urbanization to rows that have the sources, generation and both populations."""
     urban = F.col("urban_population")
     return (
-        p.join(g, [ENTITY, YEAR], "inner")
-        .join(u, [ENTITY, YEAR], "inner")
-        .withColumn(TOTAL_RENEWABLES, total)
+        measured.withColumn(TOTAL_RENEWABLES, F.col(WIND) + F.col(HYDRO) + F.col(SOLAR) + F.col(OTHER))
         .withColumn(NON_RENEWABLES, F.col(GENERATION) - F.col(TOTAL_RENEWABLES))
         .withColumn(URBANIZATION, F.lit(100.0) * F.try_divide(urban, urban + F.col("rural_population")))
-        .select(*PANEL_COLUMNS)
     )
