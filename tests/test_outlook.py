@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import same_rows
 from wattcast.columns import ENERGY_MEASURES
+from wattcast.operators.analytics import entity_regions
+from wattcast.operators.short_history import grow_with_peers, planned_years
 from wattcast.plans import forecast_jobs, ingest_jobs, outlook_jobs
+from wattcast.plans.tables import folder
 
 KEYS = ["Entity", "EnergyType", "Year"]
 
@@ -59,3 +63,39 @@ def test_reconciled_forecasts_are_the_nearest_that_add_up(spark):
 
 def test_reconciling_keeps_every_forecast(spark, sf0001):
     assert outlook_jobs.reconciled(forecast_jobs.naive_forecast_baseline(spark, sf0001)).count() == forecast_jobs.naive_forecast_baseline(spark, sf0001).count()
+
+
+def test_short_histories_grow_with_their_region(spark, sf0001):
+    got = outlook_jobs.short_history_forecasts(spark, sf0001).toPandas()
+    assert not got.duplicated(KEYS).any()
+
+    tables = folder(sf0001)
+    regions = {r.Entity: r.region for r in entity_regions(tables.current(spark, "renewable_production"), tables.countries(spark)).collect()}
+    known, last_row, forecast_rows = {}, {}, {}
+    for r in tables.long_panel(spark).collect():
+        key = (r.Entity, r.EnergyType)
+        last_row[key] = max(last_row.get(key, r.Year), r.Year)
+        if r.Value is not None:
+            known.setdefault(key, {})[r.Year] = r.Value
+    for r in forecast_jobs.forecasts(spark, sf0001).collect():
+        forecast_rows.setdefault((r.Entity, r.EnergyType), {})[r.Year] = r.Forecast
+    expected = []
+    for (area, measure), values in known.items():
+        if (area, measure) in forecast_rows or area not in regions:
+            continue
+        base = max(values)
+        for year in range(last_row[area, measure] + 1, last_row[area, measure] + 6):
+            levels = [known[k] | ahead for k, ahead in forecast_rows.items() if k[1] == measure and regions.get(k[0]) == regions[area]]
+            pairs = [(x[base], x[year]) for x in levels if base in x and year in x]
+            old, new = (sum(p[i] for p in pairs) for i in (0, 1))
+            growth = new / old if old > 0 and new > 0 else None
+            expected.append((area, measure, year, base, values[base], len(pairs), growth, None if growth is None else values[base] * growth))
+    assert len(expected) > 0
+    same_rows(got, pd.DataFrame(expected, columns=list(got.columns)), rel=1e-6)
+
+
+def test_peers_need_both_years(spark):
+    short = spark.createDataFrame([("N", "A", "wind", [2000, 2001], [4.0, None]), ("N", "B", "hydro", [2000], [1.0]), ("N", "C", "wind", [2000], [None])], "region string, Entity string, EnergyType string, years array<int>, values array<double>")
+    peers = spark.createDataFrame([("N", "wind", {2000: 2.0, 2002: 3.0}), ("N", "wind", {2000: 2.0, 2002: 5.0, 2003: None}), ("N", "wind", {2002: 9.0}), ("N", "hydro", {2000: -1.0, 2001: 2.0})], "region string, EnergyType string, levels map<int,double>")
+    got = grow_with_peers(planned_years(short, 2), peers).orderBy("Entity", "Year").collect()
+    assert [tuple(r) for r in got] == [("A", "wind", 2002, 2000, 4.0, 2, 2.0, 8.0), ("A", "wind", 2003, 2000, 4.0, 0, None, None), ("B", "hydro", 2001, 2000, 1.0, 1, None, None), ("B", "hydro", 2002, 2000, 1.0, 0, None, None)]
