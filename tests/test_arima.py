@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattcast.columns import Z95
 from wattcast.operators import arima_kernel as K
+from wattcast.operators import likelihood_search
 from wattcast.operators.forecast import fit_arima, forecast_from_fits
 from wattcast.plans.tables import TableFolder
 from wattcast.operators.reshape import panel_series
@@ -105,6 +106,21 @@ def test_kalman_equals_innovations_without_gaps():
         assert r1[0, 0] - 1 == pytest.approx(st["c_uu"][0, 0], abs=1e-9)
 
 
+def test_one_recursion_per_theta_gives_the_likelihood_at_every_phi():
+    rng = np.random.default_rng(4)
+    spans = np.array([14, 9, 12])
+    values = np.full((3, 14), np.nan)
+    for i, span in enumerate(spans):
+        values[i, :span] = np.cumsum(rng.normal(size=span)) + 5
+    values[:, [3, 4]] = np.nan
+    phi, theta = np.array([-0.995, -0.3, 0.6, 0.99]), np.array([-0.99, 0.2, 0.995])
+    data, n_missing = likelihood_search.columns(values, spans)
+    got = likelihood_search.evaluate(data, n_missing, spans - 1, spans - 3.0, phi[:, None], theta[:, None])
+    for i, span in enumerate(spans):
+        wanted = [[dense_objective(values[i, :span], p, t)[0] for t in theta] for p in phi]
+        assert np.allclose(got[:, :, i], wanted, atol=1e-7)
+
+
 def test_search_is_within_tolerance_of_full_grid_on_real_series(spark, sf001):
     arrays = panel_series(TableFolder(sf001).clean_panel(spark)).limit(60).toPandas()
     grid = np.arange(-199, 200) / 200

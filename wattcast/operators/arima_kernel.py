@@ -210,7 +210,7 @@ def _searched(values_flat, starts, lengths, first_obs, rows):
             known = values_flat[starts[series] + first_obs[series] : starts[series] + lengths[series]]
             spans[i] = np.flatnonzero(~np.isnan(known))[-1] + 1
             values[i, : spans[i]] = known[: spans[i]]
-        phi[some], theta[some] = likelihood_search.search(values, spans)
+        phi[some], theta[some], _ = likelihood_search.search(values, spans)
     return phi, theta
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,43 +42,52 @@ def align_drivers(series: DataFrame, drivers: DataFrame, measures: list[str], ye
     return series.join(known, "Entity", "left").withColumns({new: at(column) for column, new in years.items()}).drop("known")
 
 
-def _fit(values: list[np.ndarray], drivers: list[np.ndarray], min_rows: int) -> pd.DataFrame:
-    """One row per series: state after its last row and ``effects``; NaN and None where the drivers can't be told apart."""
-    n, count = len(values), drivers[0].shape[1]
-    out = pd.DataFrame(np.nan, index=range(n), columns=STATE)
-    out["effects"] = None
-    usable = [~np.isnan(y) & ~np.isnan(x).any(axis=1) for y, x in zip(values, drivers, strict=True)]
-    rows, scales = [], np.ones((n, count))
-    for i, (y, x, known) in enumerate(zip(values, drivers, usable, strict=True)):
-        if known.sum() < min_rows:
-            continue
-        moves = x[known] - x[known][0]
-        scales[i] = np.abs(moves).max(axis=0)
-        if not scales[i].all() or np.linalg.matrix_rank(moves / scales[i], tol=1e-9 * np.sqrt(len(moves))) < count:
-            continue
-        if np.ptp(y[known]) == 0:
-            out.loc[i, STATE[2:]] = [0.0, y[known][0], 0.0, 0.0, 0.0, 0.0]
-            out.at[i, "effects"] = [0.0] * count
-        else:
-            rows.append(i)
-    if not rows:
-        return out
-    first = [int(usable[i].argmax()) for i in rows]
-    spans = np.array([np.flatnonzero(usable[i])[-1] + 1 - f for i, f in zip(rows, first, strict=True)])
-    y, x = np.full((len(rows), spans.max()), np.nan), np.zeros((len(rows), spans.max(), count))
-    for j, (i, f, span) in enumerate(zip(rows, first, spans, strict=True)):
-        y[j, :span] = np.where(usable[i], values[i], np.nan)[f : f + span]
-        x[j, :span] = np.nan_to_num(drivers[i][f : f + span]) / scales[i]
-    phi, theta = likelihood_search.search(y, spans, x)
-    for j, i in enumerate(rows):
-        data, n_missing = likelihood_search.columns(y[j : j + 1, : spans[j]], spans[j : j + 1], x[j : j + 1, : spans[j]])
-        b = likelihood_search.effects(data, n_missing, spans[j : j + 1] - 1, phi[j : j + 1], theta[j : j + 1])[0] / scales[i]
-        known = usable[i][first[j] :]
-        rest = np.where(known, values[i][first[j] :] - np.nan_to_num(drivers[i][first[j] :]) @ b, 0.0)
-        _, s, k, state = arima_kernel.kalman(rest[None], known[None], phi[j].reshape(1, 1), theta[j].reshape(1, 1))
-        out.loc[i, STATE] = [phi[j], theta[j], (s / k).item(), *(state[c].item() for c in STATE[3:])]
-        out.at[i, "effects"] = b.tolist()
-    return out
+def _padded(series: pa.ListArray, drivers: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values (series, rows) and drivers (series, rows, drivers), NaN where missing or past a series' end, and the rows of each series."""
+    lengths = pc.list_value_length(series).fill_null(0).to_numpy(zero_copy_only=False)
+    inside = np.arange(lengths.max(initial=0)) < lengths[:, None]
+    given = drivers.flatten()
+    flat = given.flatten().to_numpy(zero_copy_only=False).reshape(len(given), -1)
+    values, aligned = np.full(inside.shape, np.nan), np.full((*inside.shape, flat.shape[1]), np.nan)
+    values[inside], aligned[inside] = series.flatten().to_numpy(zero_copy_only=False), flat
+    return values, aligned, lengths
+
+
+def _fit(values: np.ndarray, drivers: np.ndarray, lengths: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """State after the last row (series, ``STATE``) and effects (series, drivers); NaN where the drivers can't be told apart."""
+    usable = ~np.isnan(values) & ~np.isnan(drivers).any(axis=2)
+    state, effects = np.full((len(values), len(STATE)), np.nan), np.full((len(values), drivers.shape[2]), np.nan)
+    known, first = usable.sum(axis=1), usable.argmax(axis=1)
+    moves = np.where(usable[:, :, None], drivers - drivers[np.arange(len(values)), first][:, None], 0.0)
+    scales = np.abs(moves).max(axis=1)
+    rows = np.flatnonzero((known >= min_rows) & (scales > 0).all(axis=1))
+    rank = np.linalg.matrix_rank(moves[rows] / scales[rows, None], tol=1e-9 * np.sqrt(known[rows]))
+    rows = rows[rank == drivers.shape[2]]
+    values = np.where(usable, values, np.nan)
+    level = values[rows, first[rows]]
+    flat = (np.isnan(values[rows]) | (values[rows] == level[:, None])).all(axis=1)
+    effects[rows[flat]] = 0.0
+    state[rows[flat], 2:] = 0.0
+    state[rows[flat], STATE.index("level")] = level[flat]
+    rows = rows[~flat]
+    if not rows.size:
+        return state, effects
+    # From here on every series starts at its first usable row.
+    place = first[rows, None] + np.arange(values.shape[1])
+    past, place = place >= values.shape[1], np.minimum(place, values.shape[1] - 1)
+    y = np.where(past, np.nan, values[rows[:, None], place])
+    x = np.nan_to_num(drivers[rows[:, None], place])
+    observed = ~np.isnan(y)
+    spans = values.shape[1] - observed[:, ::-1].argmax(axis=1)
+    phi, theta, scaled = likelihood_search.search(y, spans, x / scales[rows, None])
+    effects[rows] = scaled / scales[rows]
+    rest = np.where(observed, y - np.einsum("nrd,nd->nr", x, effects[rows]), 0.0)
+    remaining = lengths[rows] - first[rows]
+    for length in np.unique(remaining):
+        some = np.flatnonzero(remaining == length)
+        _, s, k, last = arima_kernel.kalman(rest[some, :length], observed[some, :length], phi[some, None], theta[some, None])
+        state[rows[some]] = np.column_stack([phi[some], theta[some], s / k, *(last[c] for c in STATE[3:])])
+    return state, effects
 
 
 def fit_with_drivers(series: DataFrame, min_rows: int = 10, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -93,11 +102,10 @@ def fit_with_drivers(series: DataFrame, min_rows: int = 10, carry: tuple[str, ..
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                values = [np.array(v, dtype=float) for v in batch.column("values").to_pylist()]
-                drivers = [np.array(x, dtype=float) for x in batch.column("drivers").to_pylist()]
-                fitted = _fit(values, drivers, min_rows)
-                columns = {c: batch.column(c) for c in kept} | {c: pa.array(fitted[c], pa.float64(), from_pandas=True) for c in STATE}
-                yield pa.RecordBatch.from_pydict(columns | {"effects": pa.array(fitted["effects"], pa.list_(pa.float64()))})
+                state, effects = _fit(*_padded(batch.column("values"), batch.column("drivers")), min_rows)
+                columns = {c: batch.column(c) for c in kept} | {c: pa.array(state[:, i], pa.float64(), from_pandas=True) for i, c in enumerate(STATE)}
+                clear = ~np.isnan(effects).any(axis=1)
+                yield pa.RecordBatch.from_pydict(columns | {"effects": pa.array([b if c else None for b, c in zip(effects.tolist(), clear, strict=True)], pa.list_(pa.float64()))})
 
     spread = series.select(*dict.fromkeys([*kept, "values", "drivers"])).repartition(fit_partitions(series.sparkSession), *SERIES_KEYS)
     return spread.mapInArrow(fit, f"{types}, {', '.join(f'{c} double' for c in STATE)}, effects array<double>")

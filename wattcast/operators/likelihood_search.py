@@ -5,17 +5,17 @@ one more unknown: its row is filled with any value, and a column that shifts thi
 driver is a further column. So one small matrix of products between columns gives the objective in every case,
 by elimination; a missing value also adds the logarithm of its pivot, a driver does not.
 
-On the coarse grid, which all series share, the quadratic forms of a length are tabulated once and applied to all
-series of that length by one matrix product. From every local minimum a window then descends on the lattice of
-step 0.005 until its centre is best. J falls with each move, so this ends.
+Differences less phi times their predecessors follow a moving average. Only the variance of the first one depends
+on phi, so a recursion that takes the first one last runs once for each theta and serves every phi.
+
+The search starts from every local minimum of a coarse grid. A window then descends on the lattice of step 0.005
+until its centre is best. J falls with each move, so this ends.
 
 The module imports NumPy only, so it can be shipped to Python workers by value.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 LATTICE = 200  # lattice positions per unit: step 0.005
@@ -23,12 +23,10 @@ EDGE = 199  # +-0.995
 COARSE = np.concatenate([[-EDGE], np.arange(-190, 191, 10), [EDGE]])
 STRIDES = (4, 1)
 RADIUS = 4
-#: Series searched together: few enough for the working arrays to stay near the processor.
-CHUNK = 64
-#: Numbers in one working array, which bounds the memory of a task.
-ELEMENTS = 3_000_000
-#: Differences up to which quadratic forms are tabulated; the tables grow with the square of the length.
-TABULATED = 48
+#: Series searched together, and those whose coarse grids are held at once.
+CHUNK, GRIDS = 2048, 128
+#: Numbers in the working arrays of one step: few enough to stay near the processor. This also bounds the memory of a task.
+ELEMENTS = 200_000
 
 
 def columns(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None = None) -> tuple[np.ndarray, int]:
@@ -54,8 +52,8 @@ def columns(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None =
     return np.concatenate(parts, axis=1), count
 
 
-def profiled(products: list[list[np.ndarray]], log_r: np.ndarray, n_missing: int, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Objective J and sum of squares S, with missing values and drivers at their best. ``products`` is used up."""
+def profiled(products: list[list[np.ndarray]], log_r: np.ndarray, n_missing: int, k: np.ndarray) -> np.ndarray:
+    """Objective J, with missing values and drivers at their best. ``products`` is used up."""
     size = len(products)
     with np.errstate(divide="ignore", invalid="ignore"):
         for c in range(1, size):
@@ -72,151 +70,150 @@ def profiled(products: list[list[np.ndarray]], log_r: np.ndarray, n_missing: int
                         products[i][j] = products[i][j] - scaled * products[min(j, c)][max(j, c)]
         s = np.maximum(products[0][0], 0.0)
         objective = k * np.log(s / k) + log_r
-    return np.where(np.isnan(objective), np.inf, objective), s
+    return np.where(np.isnan(objective), np.inf, objective)
 
 
-def _pairs(size: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(size) for j in range(i, size)]
+class Moments:
+    """What the products between the columns of each series need for its own ``theta`` (candidates, series) and any phi.
 
+    The series are the last axis of all arrays here, which keeps NumPy's inner loops long.
+    """
 
-def weighted_products(data: np.ndarray, lengths: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[list[list[np.ndarray]], np.ndarray]:
-    """Products between the columns of each series (rows) at its own candidates (columns), and the sum of ln r, by one innovations recursion over all columns."""
-    n, size, steps = data.shape
-    squares = theta * theta
-    r = (1.0 + 2.0 * phi * theta + squares) / (1.0 - phi * phi)
-    expected = [0.0] * size
-    products = [[0.0] * size for _ in range(size)]
-    log_r, factor = np.zeros(r.shape), 1.0
-    all_live = lengths.min() if n else 0
-    for t in range(steps):
+    def __init__(self, data: np.ndarray, lengths: np.ndarray, theta: np.ndarray):
+        n, size, steps = data.shape
+        live = np.arange(1, steps)[:, None] < lengths
+        # Of each column its changes and its predecessors: with weight 1 - phi for the latter, their sum is the moving average.
+        both = np.concatenate([np.diff(data, axis=2), data[:, :, :-1]], axis=1).transpose(2, 1, 0) * live[:, None, :]
+        both = np.ascontiguousarray(both)[:, :, None, :]
+        squares = theta * theta
+        start = 1.0 + squares
+        sums = np.zeros((2 * size, 2 * size, len(theta), n))
+        expected = np.zeros(sums.shape[1:])
+        r, factor, log_r = start, 1.0, 0.0
+        all_live = lengths.min() - 1
+        for t in range(steps - 2, -1, -1):
+            inverse = 1.0 / r
+            errors = both[t] - expected
+            scaled = errors * inverse
+            for i in range(2 * size):
+                sums[i, i:] += errors[i] * scaled[i:]
+            expected = theta * scaled
+            following = start - squares * inverse
+            if t >= all_live:
+                # Shorter series begin later.
+                r, following = np.where(live[t], r, 1.0), np.where(live[t], following, start)
+            factor, r = factor * r, following
+            if t % 32 == 0:
+                # r is at most 2, so the product can't overflow in between.
+                log_r, factor = log_r + np.log(factor), 1.0
+        self.theta, self.first, self.size = theta, np.ascontiguousarray(data[:, :, 0].T), size
+        self.sums, self.expected, self.known, self.log_r = sums, expected, r - start, log_r + np.zeros_like(r)
+
+    def products(self, phi: np.ndarray, rows: slice) -> tuple[list[list[np.ndarray]], np.ndarray]:
+        """Products between the columns, (phi, theta, series) each, and the sum of ln r, for the series ``rows`` and their ``phi``."""
+        theta, known, log_r = (x[:, rows] if x.shape[1] > 1 else x for x in (self.theta, self.known, self.log_r))
+        phi, size = phi[:, None, :], self.size
+        sums, expected, first, rest = self.sums[..., rows], self.expected[..., rows], self.first[:, rows], 1.0 - phi
+        r = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi) + known
         inverse = 1.0 / r
-        now = [data[:, c, t][:, None] for c in range(size)]
-        errors = [now[c] - expected[c] for c in range(size)]
-        scaled = [e * inverse for e in errors]
-        expected = [phi * now[c] + theta * scaled[c] for c in range(size)]
-        if t >= all_live:
-            # Series that have ended add nothing.
-            live = (t < lengths)[:, None]
-            scaled, r = [s * live for s in scaled], np.where(live, r, 1.0)
-        for i, j in _pairs(size):
-            products[i][j] = products[i][j] + errors[i] * scaled[j]
-        factor = factor * r
-        if t % 32 == 31 or t == steps - 1:
-            # r is at most 400 at first and 2 later, so the product can't overflow in between.
-            log_r += np.log(factor)
-            factor = 1.0
-        r = 1.0 + squares - squares * inverse
-    return products, log_r
-
-
-def evaluate(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """J and S of each series at its own candidates."""
-    return profiled(*weighted_products(data, lengths, phi, theta), n_missing, k[:, None])
+        errors = [(first[i] - expected[i]) - rest * expected[size + i] for i in range(size)]
+        products = [[None] * size for _ in range(size)]
+        for i in range(size):
+            scaled = errors[i] * inverse
+            for j in range(i, size):
+                mixed = sums[i, size + j] + sums[j, size + i]
+                products[i][j] = (rest * sums[size + i, size + j] + mixed) * rest + sums[i, j] + scaled * errors[j]
+        return products, log_r + np.log(r)
+
+
+def evaluate(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """J (phi, theta, series) at every pair of a series' candidates. ``phi`` and ``theta`` have a column for each series, or one for all."""
+    n, size, _ = data.shape
+    out = np.empty((len(phi), len(theta), n))
+    together = max(1, ELEMENTS // (len(theta) * size * size * 4))
+    block = max(1, ELEMENTS // (len(phi) * len(theta) * size * (size + 1) // 2))
+    for begin in range(0, n, together):
+        some = slice(begin, min(begin + together, n))
+        moments = Moments(data[some], lengths[some], theta[:, some] if theta.shape[1] > 1 else theta)
+        for at in range(begin, some.stop, block):
+            rows = slice(at, min(at + block, some.stop))
+            products = moments.products(phi[:, rows] if phi.shape[1] > 1 else phi, slice(at - begin, rows.stop - begin))
+            out[..., rows] = profiled(*products, n_missing, k[rows])
+    return out
 
 
 def effects(data: np.ndarray, n_missing: int, lengths: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """Best coefficients of each series' drivers at its parameters ``phi`` and ``theta``."""
-    products, _ = weighted_products(data, lengths, phi[:, None], theta[:, None])
+    products, _ = Moments(data, lengths, theta[None, :]).products(phi[None, :], slice(None))
     size = len(products)
-    full = np.array([[products[min(i, j)][max(i, j)][:, 0] for j in range(size)] for i in range(size)]).transpose(2, 0, 1)
+    full = np.array([[products[min(i, j)][max(i, j)][0, 0] for j in range(size)] for i in range(size)]).transpose(2, 0, 1)
     unused = np.einsum("nii->ni", full) == 0
     full[:, np.arange(size), np.arange(size)] += unused
     return np.linalg.solve(full[:, 1:, 1:], full[:, 1:, :1])[:, n_missing:, 0]
 
 
-@lru_cache(maxsize=64)
-def _tabulated(steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each coarse candidate the quadratic form of ``steps`` differences, its upper triangle as a column, and the sum of ln r."""
-    phi, theta = (g.ravel()[:, None] / LATTICE for g in np.meshgrid(COARSE, COARSE, indexing="ij"))
-    squares = theta * theta
-    r = (1.0 + 2.0 * phi * theta + squares) / (1.0 - phi * phi)
-    expected, log_r = np.zeros((len(phi), steps)), np.zeros(len(phi))
-    errors = np.empty((len(phi), steps, steps))
-    for t in range(steps):
-        now = -expected
-        now[:, t] += 1.0
-        errors[:, t] = now / np.sqrt(r)
-        log_r += np.log(r[:, 0])
-        expected = theta * now / r
-        expected[:, t] += phi[:, 0]
-        r = 1.0 + squares - squares / r
-    forms = np.matmul(errors.transpose(0, 2, 1), errors)
-    i, j = np.triu_indices(steps)
-    return np.ascontiguousarray(forms[:, i, j].T), log_r
-
-
-def _coarse(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """J of every series on the coarse grid."""
-    n, size, _ = data.shape
-    out = np.empty((n, len(COARSE) ** 2))
-    for steps in np.unique(lengths):
-        rows = np.flatnonzero(lengths == steps)
-        if steps > TABULATED:
-            phi, theta = (g.ravel()[None, :] / LATTICE for g in np.meshgrid(COARSE, COARSE, indexing="ij"))
-            out[rows] = evaluate(data[rows], n_missing, lengths[rows], k[rows], np.repeat(phi, len(rows), 0), np.repeat(theta, len(rows), 0))[0]
-            continue
-        forms, log_r = _tabulated(int(steps))
-        i, j = np.triu_indices(steps)
-        once = np.where(i == j, 0.5, 1.0)
-        own = data[rows]
-        products = [[None] * size for _ in range(size)]
-        for a, b in _pairs(size):
-            products[a][b] = ((own[:, a, i] * own[:, b, j] + own[:, a, j] * own[:, b, i]) * once) @ forms
-        out[rows] = profiled(products, log_r[None, :], n_missing, k[rows][:, None])[0]
-    return out
-
-
 def _local_minima(objective: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Series, phi and theta of grid points that none of their eight neighbours beats; of equal neighbours the first counts."""
     side = len(COARSE)
-    grid = objective.round(9).reshape(-1, side, side)
-    around = np.pad(grid, ((0, 0), (1, 1), (1, 1)), constant_values=np.inf)
+    grid = objective.round(9)
+    around = np.pad(grid, ((1, 1), (1, 1), (0, 0)), constant_values=np.inf)
     least = np.isfinite(grid)
     for di, dj in [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b]:
-        other = around[:, 1 + di : 1 + di + side, 1 + dj : 1 + dj + side]
+        other = around[1 + di : 1 + di + side, 1 + dj : 1 + dj + side]
         least &= grid < other if (di, dj) < (0, 0) else grid <= other
-    series, i, j = np.nonzero(least)
+    i, j, series = np.nonzero(least)
     return series, COARSE[i], COARSE[j]
 
 
+def _starts(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Series, phi and theta of all local minima of the coarse grid."""
+    coarse, found = COARSE[:, None] / LATTICE, []
+    for begin in range(0, len(data), GRIDS):
+        some = slice(begin, begin + GRIDS)
+        series, phi, theta = _local_minima(evaluate(data[some], n_missing, lengths[some], k[some], coarse, coarse))
+        found.append((series + begin, phi, theta))
+    series, phi, theta = (np.concatenate(x) for x in zip(*found, strict=True))
+    return series, phi, theta
+
+
 def _descend(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Moves each start to the best point around it until it is the best one itself."""
     best = np.full(len(phi), np.inf)
     for stride in STRIDES:
         steps = np.arange(-RADIUS, RADIUS + 1) * stride
-        up, across = (g.ravel()[None, :] for g in np.meshgrid(steps, steps, indexing="ij"))
         active = np.arange(len(phi))
         while active.size:
-            p, t = np.clip(phi[active, None] + up, -EDGE, EDGE), np.clip(theta[active, None] + across, -EDGE, EDGE)
-            found, _ = evaluate(data[active], n_missing, lengths[active], k[active], p / LATTICE, t / LATTICE)
-            place = found.argmin(axis=1)
-            least = found[np.arange(len(active)), place]
+            p, t = (np.clip(x[active] + steps[:, None], -EDGE, EDGE) for x in (phi, theta))
+            found = evaluate(data[active], n_missing, lengths[active], k[active], p / LATTICE, t / LATTICE).reshape(-1, len(active))
+            place = found.argmin(axis=0)
+            least = found[place, np.arange(len(active))]
             better = least < best[active]
-            moved, place = active[better], place[better]
+            moved, (up, across) = active[better], np.divmod(place[better], len(steps))
             best[moved] = least[better]
-            shifted = (p[better, place] != phi[moved]) | (t[better, place] != theta[moved])
-            phi[moved], theta[moved] = p[better, place], t[better, place]
+            up, across = p[up, better], t[across, better]
+            shifted = (up != phi[moved]) | (across != theta[moved])
+            phi[moved], theta[moved] = up, across
             active = moved[shifted]
     return phi, theta, best
 
 
-def search(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """phi and theta of each series, at or near the least J over the lattice. Arguments as in ``columns``."""
-    n = len(values)
-    phi, theta = np.zeros(n), np.zeros(n)
+def search(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """phi and theta of each series, at or near the least J over the lattice, and its drivers' coefficients there. Arguments as in ``columns``."""
+    n, count = len(values), 0 if drivers is None else drivers.shape[2]
+    phi, theta, found = np.zeros(n), np.zeros(n), np.zeros((n, count))
     gaps = (np.isnan(values) & (np.arange(values.shape[1]) < spans[:, None])).sum(axis=1)
     order = np.lexsort((spans, gaps))
-    begin = 0
-    while begin < n:
-        size = 1 + gaps[order[min(begin + CHUNK, n) - 1]] + (0 if drivers is None else drivers.shape[2])
-        rows = order[begin : begin + max(1, min(CHUNK, ELEMENTS // (len(COARSE) ** 2 * len(_pairs(int(size))))))]
-        begin += len(rows)
-        wide = int(spans[rows].max())
-        data, n_missing = columns(values[rows, :wide], spans[rows], None if drivers is None else drivers[rows, :wide])
-        lengths, k = spans[rows] - 1, (spans[rows] - gaps[rows] - 1).astype(float)
-        series, p, t = _local_minima(_coarse(data, n_missing, lengths, k))
-        p, t, best = _descend(data[series], n_missing, lengths[series], k[series], p, t)
-        first = np.lexsort((t, p, best.round(9), series))
-        first = first[np.searchsorted(series[first], np.unique(series))]
-        phi[rows[series[first]]], theta[rows[series[first]]] = p[first] / LATTICE, t[first] / LATTICE
-    return phi, theta
+    for same in np.split(order, np.flatnonzero(np.diff(gaps[order])) + 1):
+        for begin in range(0, len(same), CHUNK):
+            rows = same[begin : begin + CHUNK]
+            wide = int(spans[rows].max())
+            data, n_missing = columns(values[rows, :wide], spans[rows], None if drivers is None else drivers[rows, :wide])
+            lengths, k = spans[rows] - 1, (spans[rows] - gaps[rows] - 1).astype(float)
+            series, p, t = _starts(data, n_missing, lengths, k)
+            p, t, best = _descend(data[series], n_missing, lengths[series], k[series], p, t)
+            first = np.lexsort((t, p, best.round(9), series))
+            first = first[np.searchsorted(series[first], np.unique(series))]
+            phi[rows[series[first]]], theta[rows[series[first]]] = p[first] / LATTICE, t[first] / LATTICE
+            if count:
+                found[rows] = effects(data, n_missing, lengths, phi[rows], theta[rows])
+    return phi, theta, found
