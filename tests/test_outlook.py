@@ -36,6 +36,11 @@ def test_revisions_keep_rows_of_either_run(spark, sf0001):
     assert (rows["change"].isna() == one_sided).all() and (rows["outside"].isna() == one_sided).all()
 
 
+def test_revisions_fit_all_series_in_one_pass(spark, sf0001):
+    plan = outlook_jobs.forecast_revisions(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_outlook_ranks_by_growth(spark, sf0001):
     rows = outlook_jobs.regional_source_outlook(spark, sf0001).toPandas()
     assert len(rows) > 0
