@@ -42,6 +42,15 @@ def test_latest_versions_stream_matches_batch_across_batches_and_restart(spark,
     same_rows(out.toPandas(), expected.toPandas())
 
 
+def test_newest_rows_carry_only_the_columns_asked_for(spark):
+    state = StateFolder(tempfile.mkdtemp(prefix="stream-newest-"), 4)
+    for epoch in (0, 1):
+        state.append(spark.createDataFrame([("A", 1, epoch, "x"), ("B", 1, epoch + 5, "x")], "k string, year int, v int, other string"), "log", ["k"], epoch)
+    rows = state.newest(spark, "log", ["k", "year"], list(range(4)), 2, ["v"])
+    assert rows.columns == ["k", "year", "v"]
+    assert sorted(map(tuple, rows.collect())) == [("A", 1, 1), ("B", 1, 6)]
+
+
 def test_incremental_ingest_and_load_counts_match_batch(spark, sf0001):
     scratch = tempfile.mkdtemp(prefix="stream-ingest-")
     tables = TableFolder(sf0001)

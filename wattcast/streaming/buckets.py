@@ -60,19 +60,20 @@ class StateFolder:
             raise
         return df if touched is None else df.where(F.col(BUCKET).isin(touched))
 
-    def newest(self, spark: SparkSession, name: str, keys: list[str], touched: list[int], before: int) -> DataFrame | None:
-        """Each key's newest row as it stood before batch ``before``."""
+    def newest(self, spark: SparkSession, name: str, keys: list[str], touched: list[int], before: int, columns: list[str] | None = None) -> DataFrame | None:
+        """Each key's newest row as it stood before batch ``before``: its keys and ``columns``, or all columns."""
         rows = self.log(spark, name, touched)
         if rows is None:
             return None
-        columns = [c for c in rows.columns if c not in (BUCKET, EPOCH)]
-        latest = rows.where(F.col(EPOCH) < before).groupBy(*keys).agg(F.max_by(F.struct(*columns), EPOCH).alias("newest"))
-        return latest.select("newest.*")
+        others = [c for c in columns or rows.columns if c not in (BUCKET, EPOCH, *keys)]
+        latest = rows.where(F.col(EPOCH) < before).groupBy(*keys).agg(F.max_by(F.struct(*others), EPOCH).alias("newest"))
+        return latest.select(*keys, "newest.*")
 
     def publish_newest(self, spark: SparkSession, name: str, keys: list[str], columns: list[str], target: str) -> DataFrame:
         """Catalog view ``target`` over each key's newest row."""
-        listed, grouped = (", ".join(f"`{c}`" for c in names) for names in (columns, keys))
-        return replace_view(spark, target, f"SELECT newest.* FROM (SELECT max_by(struct({listed}), {EPOCH}) AS newest "
+        shown = ", ".join(f"`{c}`" if c in keys else f"newest.`{c}`" for c in columns)
+        others, grouped = (", ".join(f"`{c}`" for c in names) for names in ([c for c in columns if c not in keys], keys))
+        return replace_view(spark, target, f"SELECT {shown} FROM (SELECT {grouped}, max_by(struct({others}), {EPOCH}) AS newest "
                                            f"FROM parquet.`{self.path(name)}` GROUP BY {grouped})")
 
 

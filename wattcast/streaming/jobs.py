@@ -77,10 +77,11 @@ def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str, name:
 def _merge_current(state: StateFolder, spark: SparkSession, table: str, rows: DataFrame, epoch: int) -> None:
     """Append the current versions of the area-years that raw extract rows touch."""
     measures, name = EXTRACT_MEASURES[table], f"current_{table}"
-    fresh = pick_latest(typed_extract(rows, measures), measures)
-    touched = touched_buckets(fresh, VERSION_KEYS, state.buckets)
+    typed = typed_extract(rows, measures)
+    touched = touched_buckets(typed, VERSION_KEYS, state.buckets)
     if not touched:
         return
+    fresh = pick_latest(typed, measures)
     old = state.newest(spark, name, VERSION_KEYS, touched, epoch)
     if old is not None:
         landed = fresh.select(F.col("entity").alias("landed_entity"), F.col(YEAR).alias("landed_year"))
@@ -140,13 +141,16 @@ def stream_panel_ingest(spark: SparkSession, sources: dict[str, str], state_root
         for t in EXTRACT_TABLES:
             rows = batch.where(F.col("table_name") == t).select("entity", "code", "year", *EXTRACT_MEASURES[t], LOADED_AT)
             _merge_current(state, spark, t, rows, epoch)
-        keys = batch.select("entity", parse_year("year").alias(YEAR)).where(F.col(YEAR).isNotNull()).distinct()
-        touched = touched_buckets(keys, VERSION_KEYS, buckets)
-        current = {t: state.newest(spark, f"current_{t}", VERSION_KEYS, touched, epoch + 1) for t in EXTRACT_TABLES}
+        landed = batch.select("entity", parse_year("year").alias(YEAR)).where(F.col(YEAR).isNotNull())
+        touched = touched_buckets(landed, VERSION_KEYS, buckets)
+        current = {t: state.newest(spark, f"current_{t}", VERSION_KEYS, touched, epoch + 1, EXTRACT_MEASURES[t]) for t in EXTRACT_TABLES}
         if any(rows is None for rows in current.values()):
             return
-        changed = {t: rows.join(keys, VERSION_KEYS, "left_semi") for t, rows in current.items()}
-        state.append(assemble_panel(changed[PRODUCTION], changed[GENERATION_TABLE], changed[POPULATION]), "panel", [ENTITY, YEAR], epoch)
+        if epoch:
+            keys = landed.distinct()
+            current = {t: rows.join(keys, VERSION_KEYS, "left_semi") for t, rows in current.items()}
+        # The first batch has landed all there is, so all of it has changed.
+        state.append(assemble_panel(current[PRODUCTION], current[GENERATION_TABLE], current[POPULATION]), "panel", [ENTITY, YEAR], epoch)
 
     run_until_caught_up(stream, _kept(upsert), state.checkpoint)
     if state.log(spark, "panel") is None:
