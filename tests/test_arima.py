@@ -121,6 +121,29 @@ def test_one_recursion_per_theta_gives_the_likelihood_at_every_phi():
         assert np.allclose(got[:, :, i], wanted, atol=1e-7)
 
 
+def test_polynomials_in_theta_give_the_likelihood_on_the_lattice():
+    rng = np.random.default_rng(5)
+    spans = np.array([25, 5, 18])
+    values = np.full((3, 25), np.nan)
+    for i, span in enumerate(spans):
+        values[i, :span] = (np.cumsum(rng.normal(size=span)) + 5) * [1, 1e-30, 1e30][i]
+    values[:, 2] = np.nan
+    data, n_missing = likelihood_search.columns(values, spans)
+    curves = likelihood_search.Curves(data, n_missing, spans - 1, spans - 2.0)
+    phi, theta = np.array([[-199], [-40], [77], [199]]), np.arange(-199, 200)[:, None]
+    wanted = likelihood_search.evaluate(data, n_missing, spans - 1, spans - 2.0, phi / 200, theta / 200)
+    assert np.allclose(curves.objective(np.arange(3), phi, theta, np.float64), wanted, atol=1e-6)
+    assert np.allclose(curves.objective(np.arange(3), phi, theta, np.float32), wanted, atol=1e-2)
+
+
+def test_one_recursion_serves_the_whole_search(monkeypatch):
+    runs, recursion = [], likelihood_search.moments
+    monkeypatch.setattr(likelihood_search, "moments", lambda *given: runs.append(1) or recursion(*given))
+    values = np.cumsum(np.random.default_rng(6).normal(size=(40, 20)), axis=1)
+    likelihood_search.search(values, np.full(40, 20))
+    assert len(runs) == 1
+
+
 def test_search_is_within_tolerance_of_full_grid_on_real_series(spark, sf001):
     arrays = panel_series(TableFolder(sf001).clean_panel(spark)).limit(60).toPandas()
     grid = np.arange(-199, 200) / 200

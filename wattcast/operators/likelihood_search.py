@@ -6,7 +6,8 @@ driver is a further column. So one small matrix of products between columns give
 by elimination; a missing value also adds the logarithm of its pivot, a driver does not.
 
 Differences less phi times their predecessors follow a moving average. Only the variance of the first one depends
-on phi, so a recursion that takes the first one last runs once for each theta and serves every phi.
+on phi, so a recursion that takes the first one last runs once for each theta and serves every phi. What it yields is
+smooth in theta. So it runs at a few dozen values only, and polynomials through these serve every other theta.
 
 The search starts from every local minimum of a coarse grid. A window then descends on the lattice of step 0.005
 until its centre is best. J falls with each move, so this ends.
@@ -21,12 +22,16 @@ import numpy as np
 LATTICE = 200  # lattice positions per unit: step 0.005
 EDGE = 199  # +-0.995
 COARSE = np.concatenate([[-EDGE], np.arange(-190, 191, 10), [EDGE]])
-STRIDES = (4, 1)
-RADIUS = 4
+#: Steps of the windows that descend. Single precision is enough to come near a minimum, and takes half the time.
+STRIDES = ((4, np.float32), (1, np.float64))
+#: Radius of these windows, and of the area that is worked out at once after so many rounds.
+RADIUS, SHORT, FAR = 4, 3, 16
 #: Series searched together, and those whose coarse grids are held at once.
-CHUNK, GRIDS = 2048, 128
-#: Numbers in the working arrays of one step: few enough to stay near the processor. This also bounds the memory of a task.
-ELEMENTS = 200_000
+CHUNK, GRIDS = 1024, 128
+#: Numbers in the working arrays of one step, and series in them: few enough to stay near the processor.
+ELEMENTS, TOGETHER = 50_000, 128
+#: Most numbers that the polynomials of a chunk may take, which bounds the memory of a task.
+HELD = 8_000_000
 
 
 def columns(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None = None) -> tuple[np.ndarray, int]:
@@ -52,101 +57,136 @@ def columns(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None =
     return np.concatenate(parts, axis=1), count
 
 
-def profiled(products: list[list[np.ndarray]], log_r: np.ndarray, n_missing: int, k: np.ndarray) -> np.ndarray:
-    """Objective J, with missing values and drivers at their best. ``products`` is used up."""
-    size = len(products)
+def profiled(products: list[list[np.ndarray]], log_r: tuple[np.ndarray, np.ndarray], n_missing: int, k: np.ndarray) -> np.ndarray:
+    """Objective J, with missing values and drivers at their best. ``products`` is used up; ``log_r`` is as there."""
+    size, (log_r, factor) = len(products), log_r
     with np.errstate(divide="ignore", invalid="ignore"):
         for c in range(1, size):
-            pivot = products[c][c]
-            good = pivot > 0
-            inverse = np.where(good, 1.0 / np.where(good, pivot, 1.0), 0.0)
+            # A column of zeros stands for no missing value.
+            pivot = products[c][c] + (products[c][c] <= 0)
+            inverse = 1.0 / pivot
             if c <= n_missing:
-                log_r = log_r + np.log(np.where(good, pivot, 1.0))
+                factor = factor * pivot
+                if c % 16 == 0:
+                    log_r, factor = log_r + np.log(factor), 1.0
             rest = [0, *range(c + 1, size)]
             for i in rest:
                 scaled = products[min(i, c)][max(i, c)] * inverse
                 for j in rest:
                     if j >= i:
-                        products[i][j] = products[i][j] - scaled * products[min(j, c)][max(j, c)]
-        s = np.maximum(products[0][0], 0.0)
-        objective = k * np.log(s / k) + log_r
-    return np.where(np.isnan(objective), np.inf, objective)
+                        products[i][j] -= scaled * products[min(j, c)][max(j, c)]
+        objective = k * np.log(np.maximum(products[0][0], 0.0) / k) + (log_r + np.log(factor))
+    objective[np.isnan(objective)] = np.inf
+    return objective
 
 
-class Moments:
-    """What the products between the columns of each series need for its own ``theta`` (candidates, series) and any phi.
+def moments(data: np.ndarray, lengths: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """What ``products`` needs of each series at every ``theta``, for any phi: (numbers, theta, series).
 
     The series are the last axis of all arrays here, which keeps NumPy's inner loops long.
     """
-
-    def __init__(self, data: np.ndarray, lengths: np.ndarray, theta: np.ndarray):
-        n, size, steps = data.shape
-        live = np.arange(1, steps)[:, None] < lengths
-        # Of each column its changes and its predecessors: with weight 1 - phi for the latter, their sum is the moving average.
-        both = np.concatenate([np.diff(data, axis=2), data[:, :, :-1]], axis=1).transpose(2, 1, 0) * live[:, None, :]
-        both = np.ascontiguousarray(both)[:, :, None, :]
-        squares = theta * theta
-        start = 1.0 + squares
-        sums = np.zeros((2 * size, 2 * size, len(theta), n))
-        expected = np.zeros(sums.shape[1:])
-        r, factor, log_r = start, 1.0, 0.0
-        all_live = lengths.min() - 1
-        for t in range(steps - 2, -1, -1):
-            inverse = 1.0 / r
-            errors = both[t] - expected
-            scaled = errors * inverse
-            for i in range(2 * size):
-                sums[i, i:] += errors[i] * scaled[i:]
-            expected = theta * scaled
-            following = start - squares * inverse
-            if t >= all_live:
-                # Shorter series begin later.
-                r, following = np.where(live[t], r, 1.0), np.where(live[t], following, start)
-            factor, r = factor * r, following
-            if t % 32 == 0:
-                # r is at most 2, so the product can't overflow in between.
-                log_r, factor = log_r + np.log(factor), 1.0
-        self.theta, self.first, self.size = theta, np.ascontiguousarray(data[:, :, 0].T), size
-        self.sums, self.expected, self.known, self.log_r = sums, expected, r - start, log_r + np.zeros_like(r)
-
-    def products(self, phi: np.ndarray, rows: slice) -> tuple[list[list[np.ndarray]], np.ndarray]:
-        """Products between the columns, (phi, theta, series) each, and the sum of ln r, for the series ``rows`` and their ``phi``."""
-        theta, known, log_r = (x[:, rows] if x.shape[1] > 1 else x for x in (self.theta, self.known, self.log_r))
-        phi, size = phi[:, None, :], self.size
-        sums, expected, first, rest = self.sums[..., rows], self.expected[..., rows], self.first[:, rows], 1.0 - phi
-        r = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi) + known
+    n, size, steps = data.shape
+    live = np.arange(1, steps)[:, None] < lengths
+    # Of each column its changes and its predecessors: with weight 1 - phi for the latter, their sum is the moving average.
+    both = np.concatenate([np.diff(data, axis=2), data[:, :, :-1]], axis=1).transpose(2, 1, 0) * live[:, None, :]
+    both = np.ascontiguousarray(both)[:, :, None, :]
+    squares = theta * theta
+    start = 1.0 + squares
+    sums = np.zeros((2 * size, 2 * size, len(theta), n))
+    expected = np.zeros(sums.shape[1:])
+    r, factor, log_r = start, 1.0, 0.0
+    all_live = lengths.min() - 1
+    for t in range(steps - 2, -1, -1):
         inverse = 1.0 / r
-        errors = [(first[i] - expected[i]) - rest * expected[size + i] for i in range(size)]
-        products = [[None] * size for _ in range(size)]
-        for i in range(size):
-            scaled = errors[i] * inverse
-            for j in range(i, size):
-                mixed = sums[i, size + j] + sums[j, size + i]
-                products[i][j] = (rest * sums[size + i, size + j] + mixed) * rest + sums[i, j] + scaled * errors[j]
-        return products, log_r + np.log(r)
+        errors = both[t] - expected
+        scaled = errors * inverse
+        for i in range(2 * size):
+            sums[i, i:] += errors[i] * scaled[i:]
+        expected = theta * scaled
+        following = start - squares * inverse
+        if t >= all_live:
+            # Shorter series begin later.
+            r, following = np.where(live[t], r, 1.0), np.where(live[t], following, start)
+        factor, r = factor * r, following
+        if t % 32 == 0:
+            # r is at most 2, so the product can't overflow in between.
+            log_r, factor = log_r + np.log(factor), 1.0
+    i, j = np.triu_indices(size)
+    first = np.ascontiguousarray(data[:, :, 0].T)[:, None, :]
+    last = np.broadcast_to(np.stack([r - start, log_r + np.zeros_like(r)]), (2, len(theta), n))
+    return np.concatenate([sums[i, j], sums[i, size + j] + sums[j, size + i], sums[size + i, size + j], first - expected[:size], expected[size:], last])
+
+
+def products(parts: np.ndarray, size: int, phi: np.ndarray, theta: np.ndarray) -> tuple[list[list[np.ndarray]], tuple[np.ndarray, np.ndarray]]:
+    """Products between the ``size`` columns, (phi, theta, series) each; the sum of ln r for all steps but the first, and the first r."""
+    pairs = size * (size + 1) // 2
+    own, mixed, before, (near, far, (known, log_r)) = parts[:pairs], parts[pairs : 2 * pairs], parts[2 * pairs : 3 * pairs], np.split(parts[3 * pairs :], [size, 2 * size])
+    phi = phi[:, None, :]
+    rest = 1.0 - phi
+    r = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi) + known
+    inverse = 1.0 / r
+    errors = [near[i] - rest * far[i] for i in range(size)]
+    found = [[None] * size for _ in range(size)]
+    for pair, (i, j) in enumerate(zip(*np.triu_indices(size), strict=True)):
+        found[i][j] = (rest * before[pair] + mixed[pair]) * rest + own[pair] + errors[i] * inverse * errors[j]
+    return found, (log_r, r)
+
+
+class Curves:
+    """The ``moments`` of each series as polynomials in theta, so that the recursion runs once for all parameters tried.
+
+    They are analytic in theta, with the nearest poles on the unit circle as far from 1 as pi over the number of steps.
+    So the error falls with each Chebyshev node by a factor, and the nodes needed grow with the root of the steps.
+    """
+
+    def __init__(self, data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray):
+        self.size, self.n_missing = data.shape[1], n_missing
+        degrees = np.arange(nodes(data.shape[2]))
+        angles = (degrees + 0.5) * np.pi / len(degrees)
+        # Differences of at most 1 suit single precision; the change of unit adds the same to J everywhere.
+        unit = np.abs(data[:, 0]).max(axis=1)
+        unit = np.where(unit > 0, unit, 1.0)
+        data = np.concatenate([data[:, :1] / unit[:, None, None], data[:, 1:]], axis=1)
+        parts = moments(data, lengths, np.cos(angles)[:, None] * EDGE / LATTICE)
+        parts[-1] += 2 * k * np.log(unit)
+        weights = np.cos(degrees[:, None] * angles) * np.where(degrees, 2.0, 1.0)[:, None] / len(angles)
+        lattice = np.arange(-EDGE, EDGE + 1)
+        polynomials = np.cos(np.arccos(lattice / EDGE)[:, None] * degrees)
+        exact = polynomials, weights @ np.ascontiguousarray(parts.transpose(2, 1, 0)), k, lattice / LATTICE
+        #: By precision: the polynomials at each lattice position, their coefficients, k and the parameters' values.
+        self.known = {np.float64: exact, np.float32: tuple(x.astype(np.float32) for x in exact)}
+
+    def objective(self, series: np.ndarray, phi: np.ndarray, theta: np.ndarray, precision: type) -> np.ndarray:
+        """J (phi, theta, series) of ``series`` at lattice positions, with a column for each series or one for all."""
+        polynomials, coefficients, k, values = self.known[precision]
+        out = np.empty((len(phi), len(theta), len(series)), precision)
+        for begin in range(0, len(series), TOGETHER):
+            some = slice(begin, begin + TOGETHER)
+            p, t = (x[:, some] + EDGE if x.shape[1] > 1 else x + EDGE for x in (phi, theta))
+            parts = np.ascontiguousarray((polynomials[t.T] @ coefficients[series[some]]).transpose(2, 1, 0))
+            block = max(1, ELEMENTS // (len(phi) * parts.shape[2]))
+            for at in range(0, len(t), block):
+                rows = slice(at, at + block)
+                found = products(parts[:, rows], self.size, values[p], values[t[rows]])
+                out[:, rows, some] = profiled(*found, self.n_missing, k[series[some]])
+        return out
+
+
+def nodes(steps: int) -> int:
+    """Chebyshev nodes that leave an error near 1e-9."""
+    return 8 + int(12 * np.sqrt(steps + 1))
 
 
 def evaluate(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """J (phi, theta, series) at every pair of a series' candidates. ``phi`` and ``theta`` have a column for each series, or one for all."""
-    n, size, _ = data.shape
-    out = np.empty((len(phi), len(theta), n))
-    together = max(1, ELEMENTS // (len(theta) * size * size * 4))
-    block = max(1, ELEMENTS // (len(phi) * len(theta) * size * (size + 1) // 2))
-    for begin in range(0, n, together):
-        some = slice(begin, min(begin + together, n))
-        moments = Moments(data[some], lengths[some], theta[:, some] if theta.shape[1] > 1 else theta)
-        for at in range(begin, some.stop, block):
-            rows = slice(at, min(at + block, some.stop))
-            products = moments.products(phi[:, rows] if phi.shape[1] > 1 else phi, slice(at - begin, rows.stop - begin))
-            out[..., rows] = profiled(*products, n_missing, k[rows])
-    return out
+    return profiled(*products(moments(data, lengths, theta), data.shape[1], phi, theta), n_missing, k)
 
 
 def effects(data: np.ndarray, n_missing: int, lengths: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """Best coefficients of each series' drivers at its parameters ``phi`` and ``theta``."""
-    products, _ = Moments(data, lengths, theta[None, :]).products(phi[None, :], slice(None))
-    size = len(products)
-    full = np.array([[products[min(i, j)][max(i, j)][0, 0] for j in range(size)] for i in range(size)]).transpose(2, 0, 1)
+    size = data.shape[1]
+    found, _ = products(moments(data, lengths, theta[None, :]), size, phi[None, :], theta[None, :])
+    full = np.array([[found[min(i, j)][max(i, j)][0, 0] for j in range(size)] for i in range(size)]).transpose(2, 0, 1)
     unused = np.einsum("nii->ni", full) == 0
     full[:, np.arange(size), np.arange(size)] += unused
     return np.linalg.solve(full[:, 1:, 1:], full[:, 1:, :1])[:, n_missing:, 0]
@@ -155,45 +195,52 @@ def effects(data: np.ndarray, n_missing: int, lengths: np.ndarray, phi: np.ndarr
 def _local_minima(objective: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Series, phi and theta of grid points that none of their eight neighbours beats; of equal neighbours the first counts."""
     side = len(COARSE)
-    grid = objective.round(9)
-    around = np.pad(grid, ((1, 1), (1, 1), (0, 0)), constant_values=np.inf)
-    least = np.isfinite(grid)
-    for di, dj in [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b]:
-        other = around[1 + di : 1 + di + side, 1 + dj : 1 + dj + side]
-        least &= grid < other if (di, dj) < (0, 0) else grid <= other
+    around = np.pad(objective, ((1, 1), (1, 1), (0, 0)), constant_values=np.inf)
+    row = np.minimum(np.minimum(around[:, :-2], around[:, 1:-1]), around[:, 2:])
+    least = (objective < row[:-2]) & (objective <= row[2:]) & (objective < around[1:-1, :-2]) & (objective <= around[1:-1, 2:])
     i, j, series = np.nonzero(least)
     return series, COARSE[i], COARSE[j]
 
 
-def _starts(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _starts(curves: Curves, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Series, phi and theta of all local minima of the coarse grid."""
-    coarse, found = COARSE[:, None] / LATTICE, []
-    for begin in range(0, len(data), GRIDS):
-        some = slice(begin, begin + GRIDS)
-        series, phi, theta = _local_minima(evaluate(data[some], n_missing, lengths[some], k[some], coarse, coarse))
-        found.append((series + begin, phi, theta))
+    found = []
+    for begin in range(0, n, GRIDS):
+        some = np.arange(begin, min(begin + GRIDS, n))
+        series, phi, theta = _local_minima(curves.objective(some, COARSE[:, None], COARSE[:, None], np.float32))
+        found.append((some[series], phi, theta))
     series, phi, theta = (np.concatenate(x) for x in zip(*found, strict=True))
     return series, phi, theta
 
 
-def _descend(data: np.ndarray, n_missing: int, lengths: np.ndarray, k: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _descend(curves: Curves, series: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Moves each start to the best point around it until it is the best one itself."""
-    best = np.full(len(phi), np.inf)
-    for stride in STRIDES:
-        steps = np.arange(-RADIUS, RADIUS + 1) * stride
-        active = np.arange(len(phi))
+    around = np.arange(-RADIUS, RADIUS + 1)
+    for stride, precision in STRIDES:
+        best, active, rounds = np.full(len(phi), np.inf), np.arange(len(phi)), 0
         while active.size:
+            # A start that keeps moving follows a long valley: a wider area then serves several moves.
+            reach, rounds = FAR if stride == 1 and rounds >= SHORT else RADIUS, rounds + 1
+            steps = np.arange(-reach, reach + 1) * stride
             p, t = (np.clip(x[active] + steps[:, None], -EDGE, EDGE) for x in (phi, theta))
-            found = evaluate(data[active], n_missing, lengths[active], k[active], p / LATTICE, t / LATTICE).reshape(-1, len(active))
-            place = found.argmin(axis=0)
-            least = found[place, np.arange(len(active))]
-            better = least < best[active]
-            moved, (up, across) = active[better], np.divmod(place[better], len(steps))
-            best[moved] = least[better]
-            up, across = p[up, better], t[across, better]
-            shifted = (up != phi[moved]) | (across != theta[moved])
-            phi[moved], theta[moved] = up, across
-            active = moved[shifted]
+            found = curves.objective(series[active], p, t, precision)
+            going, leaving = np.arange(len(active)), []
+            up = across = np.full(len(active), reach)
+            while going.size:
+                rows, columns = around[:, None] + up, around[:, None] + across
+                near = found[rows[:, None], columns, going].reshape(-1, len(going))
+                place, each = near.argmin(axis=0), np.arange(len(going))
+                i, j = np.divmod(place, len(around))
+                least, start = near[place, each], active[going]
+                up, across = p[rows[i, each], going], t[columns[j, each], going]
+                better = least < best[start]
+                shifted = better & ((up != phi[start]) | (across != theta[start]))
+                best[start[better]], phi[start[better]], theta[start[better]] = least[better], up[better], across[better]
+                up, across = up - p[reach, going] + reach, across - t[reach, going] + reach
+                inside = (np.maximum(abs(up - reach), abs(across - reach)) <= reach - RADIUS) & shifted
+                leaving.append(going[shifted & ~inside])
+                going, up, across = going[inside], up[inside], across[inside]
+            active = active[np.sort(np.concatenate(leaving))]
     return phi, theta, best
 
 
@@ -204,13 +251,16 @@ def search(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None = N
     gaps = (np.isnan(values) & (np.arange(values.shape[1]) < spans[:, None])).sum(axis=1)
     order = np.lexsort((spans, gaps))
     for same in np.split(order, np.flatnonzero(np.diff(gaps[order])) + 1):
-        for begin in range(0, len(same), CHUNK):
-            rows = same[begin : begin + CHUNK]
+        size = 1 + int(gaps[same[0]]) + count
+        chunk = max(1, min(CHUNK, HELD // (nodes(values.shape[1]) * 4 * size * size)))
+        for begin in range(0, len(same), chunk):
+            rows = same[begin : begin + chunk]
             wide = int(spans[rows].max())
             data, n_missing = columns(values[rows, :wide], spans[rows], None if drivers is None else drivers[rows, :wide])
             lengths, k = spans[rows] - 1, (spans[rows] - gaps[rows] - 1).astype(float)
-            series, p, t = _starts(data, n_missing, lengths, k)
-            p, t, best = _descend(data[series], n_missing, lengths[series], k[series], p, t)
+            curves = Curves(data, n_missing, lengths, k)
+            series, p, t = _starts(curves, len(rows))
+            p, t, best = _descend(curves, series, p, t)
             first = np.lexsort((t, p, best.round(9), series))
             first = first[np.searchsorted(series[first], np.unique(series))]
             phi[rows[series[first]]], theta[rows[series[first]]] = p[first] / LATTICE, t[first] / LATTICE
