@@ -144,6 +144,28 @@ def test_one_recursion_serves_the_whole_search(monkeypatch):
     assert len(runs) == 1
 
 
+def test_only_starts_that_can_be_best_take_the_final_search(monkeypatch):
+    starts, descend, final, found = likelihood_search._starts, likelihood_search._descend, [], []
+    monkeypatch.setattr(likelihood_search, "_starts", lambda *given: found.append(starts(*given)) or found[-1])
+    monkeypatch.setattr(likelihood_search, "_descend", lambda *given: final.append(given[1]) or descend(*given))
+    values = np.cumsum(np.random.default_rng(7).normal(size=(300, 24)), axis=1)
+    likelihood_search.search(values, np.full(300, 24))
+    assert len(np.unique(final[0])) == 300
+    assert len(final[0]) < 0.8 * len(found[0][0])
+
+
+def test_series_are_told_apart_by_their_rows():
+    nan, inf = np.nan, np.inf
+    series = [[4, 4, nan, 4], [], [nan, 1, 2, 4, 3, nan], [1, inf, 2, 3], [1, nan, 2], [3, 1, 2, 5]]
+    years = np.concatenate([np.arange(2000, 2000 + len(s)) for s in series])
+    years[-1] = years[-2]
+    out = K.fit_series(years.astype(int), np.concatenate(series), np.cumsum([0, *map(len, series)]))
+    assert list(out["status"]) == ["constant", "too_few_values", "ok", "non_finite_value", "too_few_values", "duplicate_year"]
+    assert list(out["n_obs"]) == [3, 0, 4, 4, 2, 4]
+    assert list(out["last_year"]) == [2003, 0, 2005, 2003, 2002, 2002]
+    assert out["level"][0] == 4 and out["sigma2"][0] == 0
+
+
 def test_search_is_within_tolerance_of_full_grid_on_real_series(spark, sf001):
     arrays = panel_series(TableFolder(sf001).clean_panel(spark)).limit(60).toPandas()
     grid = np.arange(-199, 200) / 200

@@ -197,23 +197,27 @@ def _gather(flat: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return flat[starts[:, None] + np.arange(length)[None, :]]
 
 
-def _searched(values_flat, starts, lengths, first_obs, rows):
-    """phi and theta of the series ``rows``; the others keep NaN. Long series are searched apart from short ones, which saves padding."""
-    phi, theta = np.full(len(starts), np.nan), np.full(len(starts), np.nan)
-    rows = rows[np.argsort(lengths[rows], kind="stable")]
+def _searched(values_flat, first, spans, rows):
+    """phi and theta of the series ``rows``; the others keep NaN. Each has its first known value at ``first`` and the last one ``spans`` - 1 rows on.
+
+    Long series are searched apart from short ones, which saves padding.
+    """
+    phi, theta = np.full(len(first), np.nan), np.full(len(first), np.nan)
+    rows = rows[np.argsort(spans[rows], kind="stable")]
     while rows.size:
-        some, rows = np.split(rows, [max(1, int(np.searchsorted(lengths[rows], 2 * lengths[rows[0]], side="right")))])
-        wide = int(lengths[some].max())
-        values = np.full((some.size, wide), np.nan)
-        spans = np.empty(some.size, dtype=np.int64)
-        for i, series in enumerate(some):
-            known = values_flat[starts[series] + first_obs[series] : starts[series] + lengths[series]]
-            spans[i] = np.flatnonzero(~np.isnan(known))[-1] + 1
-            values[i, : spans[i]] = known[: spans[i]]
-        phi[some], theta[some], _ = likelihood_search.search(values, spans)
+        some, rows = np.split(rows, [max(1, int(np.searchsorted(spans[rows], 2 * spans[rows[0]], side="right")))])
+        place = np.arange(spans[some].max())
+        inside = place < spans[some][:, None]
+        values = np.where(inside, values_flat[np.where(inside, first[some][:, None] + place, 0)], np.nan)
+        phi[some], theta[some], _ = likelihood_search.search(values, spans[some])
     return phi, theta
 
 
+def _count(marked, offsets):
+    """How many entries of each series are marked."""
+    return np.diff(np.concatenate([[0], np.cumsum(marked)])[offsets])
+
+
 def fit_series(years_flat, values_flat, offsets, fixed=None):
     """Fit every series of one batch.
 
@@ -239,39 +243,31 @@ def fit_series(years_flat, values_flat, offsets, fixed=None):
         "c_yu": np.full(n, np.nan),
         "c_uu": np.full(n, np.nan),
     }
-    valid_fit = np.zeros(n, dtype=bool)
-    has_gap = np.zeros(n, dtype=bool)
-    first_obs = np.zeros(n, dtype=np.int64)
-    for i in range(n):
-        s, L = starts[i], lengths[i]
-        yrs = years_flat[s : s + L]
-        vals = values_flat[s : s + L]
-        out["last_year"][i] = yrs[-1] if L else 0
-        obs = ~np.isnan(vals)
-        out["n_obs"][i] = int(obs.sum())
-        if L > 1 and np.any(np.diff(yrs) <= 0):
-            out["status"][i] = STATUS_DUPLICATE
-            continue
-        if np.any(np.isinf(vals)):
-            out["status"][i] = STATUS_NON_FINITE
-            continue
-        if out["n_obs"][i] < MIN_VALUES:
-            out["status"][i] = STATUS_TOO_FEW
-            continue
-        seen = vals[obs]
-        if np.all(seen == seen[0]):
-            out["status"][i] = STATUS_CONSTANT
-            out["sigma2"][i] = 0.0
-            out["level"][i] = seen[0]
-            out["a"][i] = out["c_yy"][i] = out["c_yu"][i] = out["c_uu"][i] = 0.0
-            continue
-        out["status"][i] = STATUS_OK
-        valid_fit[i] = True
-        has_gap[i] = not obs.all()
-        first_obs[i] = int(np.argmax(obs))
+    owner = np.repeat(np.arange(n), lengths)
+    observed = ~np.isnan(values_flat)
+    n_obs = _count(observed, offsets)
+    known = np.append(np.flatnonzero(observed), 0)
+    before = np.cumsum(n_obs) - n_obs
+    first, last = known[before], known[before + n_obs - (n_obs > 0)]
+    repeated = np.zeros(len(owner), dtype=bool)
+    repeated[1:] = (np.diff(years_flat) <= 0) & (owner[1:] == owner[:-1])
+    level = np.append(values_flat, np.nan)[first]
+    out["n_obs"][:] = n_obs
+    out["last_year"][lengths > 0] = years_flat[offsets[1:][lengths > 0] - 1]
+    out["status"][:] = np.select(
+        [_count(repeated, offsets) > 0, _count(np.isinf(values_flat), offsets) > 0, n_obs < MIN_VALUES, _count(observed & (values_flat != level[owner]), offsets) == 0],
+        [STATUS_DUPLICATE, STATUS_NON_FINITE, STATUS_TOO_FEW, STATUS_CONSTANT],
+        STATUS_OK,
+    )
+    constant, valid_fit = out["status"] == STATUS_CONSTANT, out["status"] == STATUS_OK
+    out["level"][constant] = level[constant]
+    for key in ("sigma2", "a", "c_yy", "c_yu", "c_uu"):
+        out[key][constant] = 0.0
+    has_gap = valid_fit & (n_obs < lengths)
+    first_obs = np.where(valid_fit, first - starts, 0)
 
     if fixed is None:
-        phi, theta = _searched(values_flat, starts, lengths, first_obs, np.flatnonzero(valid_fit))
+        phi, theta = _searched(values_flat, first, last - first + 1, np.flatnonzero(valid_fit))
     else:
         phi, theta = (np.full(n, float(x)) for x in fixed)
 
