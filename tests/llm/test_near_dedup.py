@@ -2,9 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 
+from wattcast.llm import near_dedup
 from wattcast.llm.components import components
 from wattcast.llm.near_dedup import keep_one_of_each, near_duplicate_classes, shingle_sets, signatures
 
@@ -97,3 +99,18 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(300, 200), (200, 300), (5, 5)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "u long, v long")).collect()))
     assert got == {**dict.fromkeys(range(1, 41), 1), **dict.fromkeys(range(100, 160), 100), 200: 200, 300: 200}
+
+
+def test_an_edit_in_the_leading_text_does_not_make_all_others_meet(spark, monkeypatch):
+    kept, store = [], near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, purpose, **how: kept.append(store(df, purpose, **how)) or kept[-1])
+    common = list(range(100))
+    sets = {code: [*common, 1000 + code] for code in range(20)}
+    sets[20] = [*common[:50], *common[51:], 1020]  # leads, and lacks a shingle that all others have
+    sets[21], sets[22] = [*common[:45], *range(2000, 2050)], [*common[:45], *range(2000, 2051)]  # alike, and apart from the rest
+    rows = spark.createDataFrame([(1, code, code if code < 21 else 0, code if code > 20 else 20, 20) for code in sets], "bucket long, code long, standing long, group long, main long")
+    shingles = spark.createDataFrame([(code, bytearray(np.array(sorted(held), np.uint32).tobytes())) for code, held in sets.items()], "code long, shingles binary")
+    pairs = near_dedup._possible_links(rows, shingles, 0.8)
+    assert {frozenset(pair) for pair in pairs.collect()} == {frozenset((21, 22))}
+    further = Counter(shingle for row in kept[0].collect() for shingle in np.frombuffer(row["shingles"], np.int32).tolist())
+    assert max(further.values()) == 2

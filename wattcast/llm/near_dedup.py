@@ -159,13 +159,14 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
 def _possible_links(rows: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``code``, ``centre`` of different groups in a bucket that can be alike, at least one of them outside its largest group.
 
-    Each text is described beside one text of the largest group: how many shingles they share, and the further
-    ones it has. Two texts share at most the smaller of these numbers and their common further ones. So pairs
-    are judged by two numbers each, and by further shingles that meet in a join; no other pair can be alike.
+    Each text is described beside the shingles that most texts around the largest group hold: how many of these it has,
+    and the further ones. Two texts share at most the smaller of these numbers and their common further ones. So pairs
+    are judged by two numbers each, and by further shingles that meet in a join; no other pair can be alike. One text
+    in place of these shingles would not do: where it was edited, all others would meet.
     """
-    model = rows.where("group = main").groupBy("main").agg(F.max_by("code", F.struct("standing", "code")).alias("model"))
-    texts = rows.groupBy("main", "code", "group").agg(F.max(F.col("group") != F.col("main")).alias("outside")).join(model, "main")
-    sets = texts.join(shingles.select("code", F.col("shingles").alias("left")), "code").join(shingles.select(F.col("code").alias("model"), F.col("shingles").alias("right")), "model")
+    texts = rows.groupBy("main", "code", "group").agg(F.max(F.col("group") != F.col("main")).alias("outside"))
+    held = texts.join(shingles.select("code", F.col("shingles").alias("left")), "code")
+    sets = held.join(_held_by_most(held), "main", "left")
     kind = "main long, code long, group long, outside boolean, shared int, further int"
     beside = stored(sets.select("main", "code", "group", "outside", "left", "right").mapInPandas(_beside, f"{kind}, shingles binary"), "beside")
 
@@ -186,9 +187,22 @@ def _possible_links(rows: DataFrame, shingles: DataFrame, similarity: float) ->
     return near.union(met.groupBy("main", *both).agg(F.count("*").alias("common")).where(alike(F.col("common"))).select("code", "centre"))
 
 
+def _held_by_most(texts: DataFrame) -> DataFrame:
+    """The shingles that more than half of the texts of each ``main`` have in ``left``: ``main``, ``right``."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"main": np.repeat(batch["main"].to_numpy(), batch["left"].str.len() // 4), "shingle": np.frombuffer(b"".join(batch["left"]), np.int32)})
+
+    each = texts.select("main", "left").mapInPandas(listed, "main long, shingle int").groupBy("main", "shingle").agg(F.count("*").alias("holders"))
+    common = each.join(texts.groupBy("main").agg(F.count("*").alias("texts")), "main").where("2 * holders > texts")
+    return common.groupBy("main").agg(F.collect_list("shingle").alias("right"))
+
+
 def _beside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        further = [np.setdiff1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), assume_unique=True) for a, b in zip(batch["left"], batch["right"], strict=True)]
+        common = [np.array([] if b is None else b, np.int32) for b in batch["right"]]
+        further = [np.setdiff1d(np.frombuffer(a, np.int32), b, assume_unique=True) for a, b in zip(batch["left"], common, strict=True)]
         shared = [len(a) // 4 - len(f) for a, f in zip(batch["left"], further, strict=True)]
         yield batch.drop(columns=["left", "right"]).assign(shared=shared, further=[len(f) for f in further], shingles=[f.tobytes() for f in further])
 
