@@ -144,14 +144,20 @@ def test_one_recursion_serves_the_whole_search(monkeypatch):
     assert len(runs) == 1
 
 
-def test_only_starts_that_can_be_best_take_the_final_search(monkeypatch):
-    starts, descend, final, found = likelihood_search._starts, likelihood_search._descend, [], []
+def test_only_starts_that_can_be_best_take_the_fine_window(monkeypatch):
+    starts, objective, found, fine = likelihood_search._starts, likelihood_search.Curves.objective, [], []
+
+    def noted(self, series, phi, theta, precision):
+        if precision is np.float64:
+            fine.append(series)
+        return objective(self, series, phi, theta, precision)
+
     monkeypatch.setattr(likelihood_search, "_starts", lambda *given: found.append(starts(*given)) or found[-1])
-    monkeypatch.setattr(likelihood_search, "_descend", lambda *given: final.append(given[1]) or descend(*given))
+    monkeypatch.setattr(likelihood_search.Curves, "objective", noted)
     values = np.cumsum(np.random.default_rng(7).normal(size=(300, 24)), axis=1)
     likelihood_search.search(values, np.full(300, 24))
-    assert len(np.unique(final[0])) == 300
-    assert len(final[0]) < 0.8 * len(found[0][0])
+    assert len(np.unique(fine[0])) == 300
+    assert len(fine[0]) < 0.8 * len(found[0][0])
 
 
 def test_series_are_told_apart_by_their_rows():

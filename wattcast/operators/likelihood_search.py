@@ -9,9 +9,9 @@ Differences less phi times their predecessors follow a moving average. Only the
 on phi, so a recursion that takes the first one last runs once for each theta and serves every phi. What it yields is
 smooth in theta. So it runs at a few dozen values only, and polynomials through these serve every other theta.
 
-The search starts from every local minimum of a coarse grid. A few Newton steps bring each start near its minimum.
-From those that can still be the best, a window descends on the lattice of step 0.005 until its centre is best or a move
-gains next to nothing.
+The search starts from every local minimum of a coarse grid. A window then descends on the lattice of step 0.005
+until its centre is best. J falls with each move, so this ends. A wide window goes first; only starts that can still be
+the best of their series go on with the fine one.
 
 The module imports NumPy only, so it can be shipped to Python workers by value.
 """
@@ -23,13 +23,11 @@ import numpy as np
 LATTICE = 200  # lattice positions per unit: step 0.005
 EDGE = 199  # +-0.995
 COARSE = np.concatenate([[-EDGE], np.arange(-190, 191, 10), [EDGE]])
-#: Newton steps for each start, and how far apart the points are that the first one is taken from.
-NEWTON, APART = 6, 4
-#: Starts whose J is still that much above their series' least after these steps are given up.
+#: Steps of the windows that descend. Single precision is enough to come near a minimum, and takes half the time.
+STRIDES = ((4, np.float32), (1, np.float64))
+#: Starts whose J is that much above their series' least after the wide window are given up.
 HOPELESS = 0.5
-#: What a move must take off J for the window to go on.
-GAIN = 1e-4
-#: Radius of the windows that descend, and of the area that is worked out at once after so many rounds.
+#: Radius of these windows, and of the area that is worked out at once after so many rounds.
 RADIUS, SHORT, FAR = 4, 3, 8
 #: Series searched together, and those whose coarse grids are held at once.
 CHUNK, GRIDS = 1024, 128
@@ -218,77 +216,37 @@ def _starts(curves: Curves, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return series, phi, theta
 
 
-def _approach(curves: Curves, series: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best point that Newton steps from each start meet, and its J.
-
-    A quadratic through nine points tells where to go. Where a step brings nothing, the next one starts at the best point
-    so far, from nine closer ones. Single precision is enough to come near a minimum, and takes half the time.
-    """
-    nine = np.arange(-1, 2)[:, None]
-    place = np.stack([phi, theta])
-    best, least = place.copy(), np.full(len(phi), np.inf)
-    apart, active = np.full(len(phi), APART), np.arange(len(phi))
-    for _ in range(NEWTON):
-        width = apart[active]
-        centre = np.clip(place[:, active], width - EDGE, EDGE - width)
-        found = curves.objective(series[active], centre[0] + nine * width, centre[1] + nine * width, np.float32)
-        flat = found.reshape(9, -1)
-        lowest = flat.argmin(axis=0)
-        value = flat[lowest, np.arange(len(active))]
-        better = value < least[active]
-        least[active[better]] = value[better]
-        best[:, active[better]] = (centre + (np.stack(np.divmod(lowest, 3)) - 1) * width)[:, better]
-        target = np.where(better, centre + np.rint(_newton_step(found) * width).astype(int), best[:, active])
-        near = np.abs(target - centre).max(axis=0) <= width
-        place[:, active] = target
-        apart[active] = np.where(near | ~better, np.maximum(1, width // 2), width)
-        active = active[~near | (width > 1)]
-        if not active.size:
-            break
-    return best[0], best[1], least
-
-
-def _newton_step(found: np.ndarray) -> np.ndarray:
-    """From J at nine points (3, 3, starts) the way to the minimum of a quadratic, in units of their distance, 4 at most each way."""
-    with np.errstate(all="ignore"):
-        slope_p, slope_t = (found[2, 1] - found[0, 1]) / 2, (found[1, 2] - found[1, 0]) / 2
-        bend_p, bend_t = found[2, 1] + found[0, 1] - 2 * found[1, 1], found[1, 2] + found[1, 0] - 2 * found[1, 1]
-        twist = (found[2, 2] + found[0, 0] - found[2, 0] - found[0, 2]) / 4
-        # Enough is added to both bends for the quadratic to have a minimum.
-        added = np.maximum(0, 1.05 * np.hypot((bend_p - bend_t) / 2, twist) - (bend_p + bend_t) / 2 + 1e-9)
-        bend_p, bend_t = bend_p + added, bend_t + added
-        step = np.stack([twist * slope_t - bend_t * slope_p, twist * slope_p - bend_p * slope_t]) / (bend_p * bend_t - twist * twist)
-        step *= np.minimum(1, 4 / np.abs(step).max(axis=0))
-    return np.where(np.isfinite(step), step, 0)
-
-
 def _descend(curves: Curves, series: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Moves each start to the best point around it until it is the best one itself, or hardly worse."""
-    around = np.arange(-RADIUS, RADIUS + 1)
-    best, active, rounds = np.full(len(phi), np.inf), np.arange(len(phi)), 0
-    while active.size:
-        # A start that keeps moving follows a long valley: a wider area then serves several moves.
-        reach, rounds = FAR if rounds >= SHORT else RADIUS, rounds + 1
-        steps = np.arange(-reach, reach + 1)
-        p, t = (np.clip(x[active] + steps[:, None], -EDGE, EDGE) for x in (phi, theta))
-        found = curves.objective(series[active], p, t, np.float64)
-        going, leaving = np.arange(len(active)), []
-        up = across = np.full(len(active), reach)
-        while going.size:
-            rows, columns = around[:, None] + up, around[:, None] + across
-            near = found[rows[:, None], columns, going].reshape(-1, len(going))
-            place, each = near.argmin(axis=0), np.arange(len(going))
-            i, j = np.divmod(place, len(around))
-            least, start = near[place, each], active[going]
-            up, across = p[rows[i, each], going], t[columns[j, each], going]
-            better = least < best[start]
-            shifted = (least < best[start] - GAIN) & ((up != phi[start]) | (across != theta[start]))
-            best[start[better]], phi[start[better]], theta[start[better]] = least[better], up[better], across[better]
-            up, across = up - p[reach, going] + reach, across - t[reach, going] + reach
-            inside = (np.maximum(abs(up - reach), abs(across - reach)) <= reach - RADIUS) & shifted
-            leaving.append(going[shifted & ~inside])
-            going, up, across = going[inside], up[inside], across[inside]
-        active = active[np.sort(np.concatenate(leaving))]
+    """Moves each start to the best point around it until it is the best one itself. Starts that are given up get an infinite J."""
+    around, hopeful = np.arange(-RADIUS, RADIUS + 1), np.arange(len(phi))
+    for stride, precision in STRIDES:
+        best, active, rounds = np.full(len(phi), np.inf), hopeful, 0
+        while active.size:
+            # A start that keeps moving follows a long valley: a wider area then serves several moves.
+            reach, rounds = FAR if stride == 1 and rounds >= SHORT else RADIUS, rounds + 1
+            steps = np.arange(-reach, reach + 1) * stride
+            p, t = (np.clip(x[active] + steps[:, None], -EDGE, EDGE) for x in (phi, theta))
+            found = curves.objective(series[active], p, t, precision)
+            going, leaving = np.arange(len(active)), []
+            up = across = np.full(len(active), reach)
+            while going.size:
+                rows, columns = around[:, None] + up, around[:, None] + across
+                near = found[rows[:, None], columns, going].reshape(-1, len(going))
+                place, each = near.argmin(axis=0), np.arange(len(going))
+                i, j = np.divmod(place, len(around))
+                least, start = near[place, each], active[going]
+                up, across = p[rows[i, each], going], t[columns[j, each], going]
+                better = least < best[start]
+                shifted = better & ((up != phi[start]) | (across != theta[start]))
+                best[start[better]], phi[start[better]], theta[start[better]] = least[better], up[better], across[better]
+                up, across = up - p[reach, going] + reach, across - t[reach, going] + reach
+                inside = (np.maximum(abs(up - reach), abs(across - reach)) <= reach - RADIUS) & shifted
+                leaving.append(going[shifted & ~inside])
+                going, up, across = going[inside], up[inside], across[inside]
+            active = active[np.sort(np.concatenate(leaving))]
+        lowest = np.full(series.max(initial=0) + 1, np.inf)
+        np.minimum.at(lowest, series, best)
+        hopeful = np.flatnonzero(best <= lowest[series] + HOPELESS)
     return phi, theta, best
 
 
@@ -308,12 +266,7 @@ def search(values: np.ndarray, spans: np.ndarray, drivers: np.ndarray | None = N
             lengths, k = spans[rows] - 1, (spans[rows] - gaps[rows] - 1).astype(float)
             curves = Curves(data, n_missing, lengths, k)
             series, p, t = _starts(curves, len(rows))
-            p, t, near = _approach(curves, series, p, t)
-            least = np.full(len(rows), np.inf)
-            np.minimum.at(least, series, near)
-            hopeful = near <= least[series] + HOPELESS
-            series = series[hopeful]
-            p, t, best = _descend(curves, series, p[hopeful], t[hopeful])
+            p, t, best = _descend(curves, series, p, t)
             first = np.lexsort((t, p, best.round(9), series))
             first = first[np.searchsorted(series[first], np.unique(series))]
             phi[rows[series[first]]], theta[rows[series[first]]] = p[first] / LATTICE, t[first] / LATTICE
