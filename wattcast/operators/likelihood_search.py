@@ -10,8 +10,8 @@ on phi, so a recursion that takes the first one last runs once for each theta an
 smooth in theta. So it runs at a few dozen values only, and polynomials through these serve every other theta.
 
 The search starts from every local minimum of a coarse grid. A window then descends on the lattice of step 0.005
-until its centre is best. J falls with each move, so this ends. A wide window goes first; only starts that can still be
-the best of their series go on with the fine one.
+until its centre is best. J falls with each move, so this ends. A wide window goes first; without drivers,
+only starts that can still be the best of their series go on with the fine one.
 
 The module imports NumPy only, so it can be shipped to Python workers by value.
 """
@@ -244,9 +244,11 @@ def _descend(curves: Curves, series: np.ndarray, phi: np.ndarray, theta: np.ndar
                 leaving.append(going[shifted & ~inside])
                 going, up, across = going[inside], up[inside], across[inside]
             active = active[np.sort(np.concatenate(leaving))]
-        lowest = np.full(series.max(initial=0) + 1, np.inf)
-        np.minimum.at(lowest, series, best)
-        hopeful = np.flatnonzero(best <= lowest[series] + HOPELESS)
+        if curves.size == 1 + curves.n_missing:
+            # With drivers, single precision is too coarse to judge starts by.
+            lowest = np.full(series.max(initial=0) + 1, np.inf)
+            np.minimum.at(lowest, series, best)
+            hopeful = np.flatnonzero(best <= lowest[series] + HOPELESS)
     return phi, theta, best
 
 
