@@ -238,7 +238,7 @@ def backtest_interval_coverage(spark: SparkSession, tables_dir) -> DataFrame:
 def regional_forecast_totals(spark: SparkSession, tables_dir) -> DataFrame:
     """Area forecasts summed by world region, energy measure and future year."""
     tables = folder(tables_dir)
-    regions = analytics.entity_regions(tables.current(spark, "renewable_production"), tables.countries(spark))
+    regions = analytics.entity_regions(tables.current_codes(spark), tables.countries(spark))
     placed = eligible_arrays(spark, tables).join(regions, ENTITY, "left_semi")
     f = forecast.forecast_from_fits(forecast.fit_arima(placed)).join(regions, ENTITY, "inner")
     return f.groupBy("region", ENERGY_TYPE, YEAR).agg(
@@ -253,7 +253,7 @@ def forecast_accuracy_by_region(spark: SparkSession, tables_dir, holdout: int =
     where ``mae`` is below it.
     """
     tables = folder(tables_dir)
-    regions = analytics.entity_regions(tables.current(spark, "renewable_production"), tables.countries(spark))
+    regions = analytics.entity_regions(tables.current_codes(spark), tables.countries(spark))
     series = eligible_arrays(spark, tables).join(regions, ENTITY, "left_semi")
     known = F.filter(F.slice("values", F.lit(1), F.size("values") - holdout), lambda v: v.isNotNull())
     last = series.where(F.size("values") > holdout).select(*KEYS, F.try_element_at(known, F.lit(-1)).alias("last"))
