@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from wattcast.columns import EXTRACT_TABLES
 from wattcast.operators.driver_sensitivity import sensitivities, yearly_changes
-from wattcast.operators.panel_history import panel_as_of
+from wattcast.operators.panel_history import panel_as_of, panel_history
 from wattcast.plans import forecast_jobs, history_jobs, ingest_jobs, model_choice_jobs
 from wattcast.plans.tables import folder
+from wattcast.sources.tables import extract_schema
 
 
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
@@ -31,6 +32,25 @@ def test_history_holds_the_panel_of_every_moment(spark, request, tables):
         same_rows(panel_as_of(history, str(moment)).toPandas(), then.toPandas())
 
 
+def test_history_deals_rows_once_and_keeps_odd_ones(spark):
+    """Made-up loads: one row twice, one area without a name, two spellings of a year in one load, a bad year, a NULL figure."""
+
+    def extract(table, rows):
+        texts = [c for c in extract_schema(table).names if c != "loaded_at"]
+        loaded = [(*r[:-1], datetime(2025, 1, r[-1])) for r in rows]
+        return spark.createDataFrame([r for r in loaded for _ in range(2)], ", ".join(f"{c} string" for c in texts) + ", loaded_at timestamp_ntz")
+
+    history = panel_history({
+        "renewable_production": extract("renewable_production", [("A", None, "2020", "1", "2", "3", "4", 1), (None, None, "2020", "1", "1", "1", "1", 1), ("A", None, "year", "9", "9", "9", "9", 9)]),
+        "electricity_generation": extract("electricity_generation", [("A", None, "2020", "20", 2), ("A", None, " 2020", "30", 2), ("A", None, "2020", None, 4), (None, None, "2020", "5", 1)]),
+        "urban_rural_population": extract("urban_rural_population", [("A", None, "2020", "1", "3", 1), ("A", None, "2020", "2", "6", 3), (None, None, "2020", "1", "1", 2)]),
+    })
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    rows = history.select("Entity", "Year", F.day("valid_from"), F.day("valid_to"), "Electricity_generation_TWh", "Urbanization").collect()
+    assert sorted(map(tuple, rows), key=str) == [("A", 2020, 2, 4, 30.0, 25.0), ("A", 2020, 4, None, None, 25.0), (None, 2020, 2, None, 5.0, 50.0)]
+
+
 def test_past_forecasts_can_be_repeated(spark, sf0001):
     history_jobs.panel_version_history(spark, sf0001)
     now = forecast_jobs.naive_forecast_baseline(spark, history_jobs.PastPanel(sf0001)).count()

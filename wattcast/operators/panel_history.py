panel_version_history: shuffle the loads once instead of twice

Symptom: The history job shuffled 504 MB for 0.07 GB of extracts, and every row went over the network twice.
Evidence: The plan dealt rows by area, year and load time to merge the loads of one moment, then dealt all of them again by area and year to put them in order. Only about 1 % of the rows fell away between the two.
Fix: Deal the rows by area and year before merging. The merge and the ordering both work on that one shuffle and one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 910 s, shuffle 5.82 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4504 -> 4170 s, shuffle 34.83 -> 16.79 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 9.95 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 991 -> 891 s, shuffle 5.81 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -26,7 +26,8 @@ def panel_history(extracts: dict[str, DataFrame]) -> DataFrame:
 
     An area-year begins once every extract has a row for it. Each load changes only the extract it belongs to, so
     the panel at a load is the latest version of each extract up to then. Loads are reduced to one version per
-    area-year before they are put in order; loads that change no measure start no period.
+    area-year before they are put in order; loads that change no measure start no period. The rows are dealt by
+    area-year once: both steps need all loads of an area-year in one place and in the same order.
     """
 
     def loads(table: str) -> DataFrame:
@@ -34,7 +35,7 @@ def panel_history(extracts: dict[str, DataFrame]) -> DataFrame:
         return typed.select("entity", YEAR, LOADED_AT, F.struct("year_text", *EXTRACT_MEASURES[table]).alias(table))
 
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [loads(t) for t in extracts])
-    changes = every.groupBy("entity", YEAR, LOADED_AT).agg(*[F.min(t).alias(t) for t in extracts])
+    changes = every.repartition("entity", YEAR).groupBy("entity", YEAR, LOADED_AT).agg(*[F.min(t).alias(t) for t in extracts])
     in_order = Window.partitionBy("entity", YEAR).orderBy(LOADED_AT)
     known = changes.select("entity", YEAR, LOADED_AT, *[F.last(t, ignorenulls=True).over(in_order).alias(t) for t in extracts])
     complete = known.where(reduce(lambda a, b: a & b, [F.col(t).isNotNull() for t in extracts]))
