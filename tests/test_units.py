@@ -144,3 +144,23 @@ def test_load_micros_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [1741487400123456, 1741491000000000]
+
+
+def test_latest_version_shuffles_its_load_time_once(spark):
+    from wattcast.operators.versions import current_versions
+
+    loads = ["2025-03-30 02:30:00.000001", "2025-03-30 02:30:00", "1960-01-01 00:00:00.5", "9999-12-31 23:59:59.999999", "0001-01-01 00:00:00", None]
+    rows = [(f"area {i}", "2020", str(i), at) for i, at in enumerate(loads)]
+    rows += [("area 1", "2020", "9", "2025-03-30 01:59:59"), (None, "2020", None, loads[0]), (None, "2020", None, loads[0]), (None, None, "1", loads[0])]
+    raw = spark.createDataFrame(rows, "entity string, year string, x string, loaded_at string").withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        current = current_versions(raw, ["x"])
+        assert current.schema["loaded_at"].dataType == raw.schema["loaded_at"].dataType
+        got = {tuple(r) for r in current.select("entity", "x", F.col("loaded_at").cast("string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = raw.where("year IS NOT NULL AND (x IS NULL OR x <> '9')").select("entity", F.col("x").cast("double"), F.col("loaded_at").cast("string"))
+    assert got == {tuple(r) for r in expected.collect()}
+    assert ", loaded_at, loaded_at#" not in current._jdf.queryExecution().optimizedPlan().toString()
